@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.names import canonical_key
+from tarmac.schema import canonical_name
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -29,54 +30,90 @@ def encode_json(columns: Sequence[Column]) -> Column:
     return F.to_json(F.struct(*columns))
 
 
-class DecodedMessage:
-    """Typed fields, a corrupt flag and a reason, decoded from one message body.
+def decode_messages(
+    messages: DataFrame,
+    fields: Sequence[tuple[str, str]],
+    keep: Sequence[str] = (),
+    value: str = "value",
+    with_reason: bool = True,
+    with_corrupt: bool = True,
+) -> DataFrame:
+    """Typed fields, a corrupt flag and a reason decoded from each message body.
 
     ``fields`` pairs each output field name with its type (``string``, ``int``
     or ``bigint``); the body key that fills it is the one whose canonical form
     equals the canonical form of the field name. A text field takes only JSON
     strings; a number field takes only JSON integers within the type's range.
     A value of another JSON type gives NULL and marks the message corrupt.
-    Missing keys and JSON null give NULL without marking it.
+    Missing keys and JSON null give NULL without marking it. ``reason`` is
+    ``empty`` (NULL or zero bytes), ``not_json`` (not UTF-8, not JSON or not
+    one object) or ``bad_type``; it is NULL for a good message.
+
+    The work is split into successive projections (parse, canonical keys,
+    one cell per field, its JSON type) so that each intermediate is computed
+    once per row; the optimizer keeps such projections apart because their
+    outputs are reused. The decoded row is emitted through ``inline``: filters
+    on decoded columns stay above that generator instead of being pushed
+    into the decoding, where they would repeat the parse for every reference.
     """
-
-    def __init__(self, value: Column, fields: Sequence[tuple[str, str]]):
-        text = value.cast("string")
-        empty = value.isNull() | (F.octet_length(value) == 0)
-        parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-        body = F.try_variant_get(parsed, "$", "map<string,variant>")
-        keys = F.transform(F.map_keys(body), canonical_key)
-        values = F.map_values(body)
-
-        self.columns: dict[str, Column] = {}
-        bad_flags: list[Column] = []
-        for name, kind in fields:
-            position = F.array_position(keys, canonical_key(F.lit(name)))
-            cell = F.get(values, (position - 1).cast("int"))
-            json_type = F.schema_of_variant(cell)
-            present = cell.isNotNull() & ~F.is_variant_null(cell)
-            if kind == "string":
-                good = json_type == "STRING"
-                decoded = F.when(good, cell.cast("string"))
+    keep = list(keep)
+    text = F.col(value).cast("string")
+    parsed = messages.select(
+        *keep,
+        F.col(value).alias("_value"),
+        (F.col(value).isNull() | (F.octet_length(F.col(value)) == 0)).alias("_empty"),
+        F.try_variant_get(
+            F.try_parse_json(F.when(F.is_valid_utf8(text), text)), "$", "map<string,variant>"
+        ).alias("_body"),
+    )
+    keyed = parsed.select(
+        *keep, "_value", "_empty", "_body",
+        F.transform(F.map_keys("_body"), canonical_key).alias("_keys"),
+        F.map_values("_body").alias("_vals"),
+    )
+    names = [n for n, _ in fields]
+    cells = keyed.select(
+        *keep, "_value", "_empty", F.col("_body").isNull().alias("_not_object"),
+        *[
+            F.get(F.col("_vals"), (F.array_position("_keys", F.lit(canonical_name(n))) - 1).cast("int")).alias(f"_c{i}")
+            for i, n in enumerate(names)
+        ],
+    )
+    typed = cells.select(
+        *keep, "_value", "_empty", "_not_object",
+        *[F.col(f"_c{i}") for i in range(len(names))],
+        *[F.schema_of_variant(f"_c{i}").alias(f"_t{i}") for i in range(len(names))],
+    )
+    out_cols, bad_flags = [], []
+    for i, (name, kind) in enumerate(fields):
+        cell, json_type = F.col(f"_c{i}"), F.col(f"_t{i}")
+        present = cell.isNotNull() & (json_type != "VOID")
+        if kind == "string":
+            good = json_type == "STRING"
+            decoded = F.when(good, cell.cast("string"))
+        else:
+            as_long = F.when(json_type == "BIGINT", cell.cast("bigint"))
+            if kind == "int":
+                good = as_long.between(INT_MIN, INT_MAX)
+                decoded = F.when(good, as_long.cast("int"))
             else:
-                as_long = F.when(json_type == "BIGINT", cell.cast("bigint"))
-                if kind == "int":
-                    in_range = as_long.between(INT_MIN, INT_MAX)
-                    good = as_long.isNotNull() & in_range
-                    decoded = F.when(good, as_long.cast("int"))
-                else:
-                    good = as_long.isNotNull()
-                    decoded = as_long
-            self.columns[name] = F.when(body.isNotNull(), decoded)
-            bad_flags.append(present & ~F.coalesce(good, F.lit(False)))
-
-        any_bad = F.coalesce(F.greatest(*bad_flags), F.lit(False)) if bad_flags else F.lit(False)
-        self.reason = (
-            F.when(empty, F.lit(REASON_EMPTY))
-            .when(body.isNull(), F.lit(REASON_NOT_JSON))
-            .when(any_bad, F.lit(REASON_BAD_TYPE))
-        )
-        self.corrupt = self.reason.isNotNull()
-
-    def field_columns(self) -> list[Column]:
-        return [c.alias(n) for n, c in self.columns.items()]
+                good = as_long.isNotNull()
+                decoded = as_long
+        out_cols.append(decoded.alias(name))
+        bad_flags.append(present & ~F.coalesce(good, F.lit(False)))
+    any_bad = bad_flags[0]
+    for flag in bad_flags[1:]:
+        any_bad = any_bad | flag
+    reason = (
+        F.when(F.col("_empty"), F.lit(REASON_EMPTY))
+        .when(F.col("_not_object"), F.lit(REASON_NOT_JSON))
+        .when(any_bad, F.lit(REASON_BAD_TYPE))
+    )
+    with_reason_df = typed.select(*keep, "_value", *out_cols, reason.alias("_reason"))
+    final = [F.col(c) for c in [*keep, *names]]
+    if with_corrupt:
+        final.append(F.col("_reason").isNotNull().alias("corrupt"))
+    if with_reason:
+        final.append(F.col("_reason").alias("reason"))
+    final.append(F.col("_value").alias("_value"))
+    return with_reason_df.select(F.inline(F.array(F.struct(*final))))

@@ -1,6 +1,6 @@
 """Jobs over the live topic and the document store.
 
-Messages are decoded per row by :class:`tarmac.functions.messages.DecodedMessage`,
+Messages are decoded per row by :func:`tarmac.functions.messages.decode_messages`,
 a projection that needs no shuffle. Reductions per airport and month use one
 aggregate with a map-side partial step: the latest snapshot of a key is the
 maximum of ``struct(timestamp, partition, offset, fields...)``, so a late
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.messages import DecodedMessage
+from tarmac.functions.messages import decode_messages
 from tarmac.operators.features import delay_features
 from tarmac.schema import ANALYSIS_COLUMNS, ANALYSIS_FIELDS, STREAM_COLUMNS, STREAM_FIELDS
 
@@ -38,9 +38,7 @@ SNAPSHOT_COLUMNS = [
 
 def decode_analysis_fields(messages: DataFrame, with_reason: bool = False) -> DataFrame:
     """Position, the ten analysis fields and a corrupt flag per message."""
-    d = DecodedMessage(F.col("value"), ANALYSIS_FIELDS)
-    extra = [d.reason.alias("reason")] if with_reason else []
-    return messages.select(*POSITION, *d.field_columns(), d.corrupt.alias("corrupt"), *extra)
+    return decode_messages(messages, ANALYSIS_FIELDS, keep=POSITION, with_reason=with_reason).drop("_value")
 
 
 def decode_stream_fields(messages: DataFrame) -> DataFrame:
@@ -49,15 +47,15 @@ def decode_stream_fields(messages: DataFrame) -> DataFrame:
     Every message yields a record; undecodable ones give six NULLs, as the
     original ingest stored them.
     """
-    d = DecodedMessage(F.col("value"), STREAM_FIELDS)
-    return messages.select(*d.field_columns())
+    decoded = decode_messages(messages, STREAM_FIELDS, with_reason=False, with_corrupt=False)
+    return decoded.drop("_value")
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:
     """Messages the analysis cannot decode, with position, body and reason."""
-    d = DecodedMessage(F.col("value"), ANALYSIS_FIELDS)
-    return messages.select(*POSITION, "value", d.reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
+    decoded = decode_messages(messages, ANALYSIS_FIELDS, keep=POSITION, with_corrupt=False)
+    return decoded.filter(F.col("reason").isNotNull()).select(
+        *POSITION, F.col("_value").alias("value"), "reason"
     )
 
 

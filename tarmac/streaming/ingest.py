@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.features import delay_features
-from tarmac.functions.messages import DecodedMessage
+from tarmac.functions.messages import decode_messages
 from tarmac.operators.feed import (
     POSITION,
     decode_analysis_fields,
@@ -74,14 +74,14 @@ def stream_with_quarantine(
 
     The batch is decoded once and persisted for its two writes.
     """
-    d = DecodedMessage(F.col("value"), ANALYSIS_FIELDS)
-    decoded = read_stream(spark, topic).select(*POSITION, "value", *d.field_columns(), d.reason.alias("reason"))
+    decoded = decode_messages(read_stream(spark, topic), ANALYSIS_FIELDS, keep=POSITION, with_corrupt=False)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            good.write(batch.filter(F.col("reason").isNull()).drop("value", "reason"), batch_id)
-            quarantine.write(batch.filter(F.col("reason").isNotNull()).select(*POSITION, "value", "reason"), batch_id)
+            good.write(batch.filter(F.col("reason").isNull()).drop("_value", "reason"), batch_id)
+            bad = batch.filter(F.col("reason").isNotNull())
+            quarantine.write(bad.select(*POSITION, F.col("_value").alias("value"), "reason"), batch_id)
         finally:
             batch.unpersist()
 
