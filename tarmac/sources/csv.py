@@ -29,6 +29,10 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# On read, an unquoted empty field is already NULL and a quoted empty field
+# ("") is the empty string; a NUL-character null marker keeps the two apart.
+_READ_OPTIONS = dict(_CSV_OPTIONS, nullValue="\u0000", emptyValue="")
+
 
 def read_stats_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Typed statistics with canonical column names from a CSV export.
@@ -37,7 +41,7 @@ def read_stats_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
     in one task, so large exports should be split into many files (or read
     with ``multi_line=False`` when fields hold no line breaks).
     """
-    options = dict(_CSV_OPTIONS, multiLine=str(multi_line).lower())
+    options = dict(_READ_OPTIONS, multiLine=str(multi_line).lower())
     headers = spark.read.options(**options).csv(path).columns
     names = canonical_names(headers)
     schema = T.StructType(
