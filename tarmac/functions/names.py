@@ -9,4 +9,4 @@ from pyspark.sql import functions as F
 def canonical_key(name: Column) -> Column:
     """Column form of :func:`tarmac.schema.canonical_name` for JSON keys."""
     collapsed = F.regexp_replace(F.lower(name), "[^a-z0-9]+", "_")
-    return F.regexp_replace(collapsed, "^_+|_+$", "")
+    return F.btrim(collapsed, F.lit("_"))

@@ -86,6 +86,18 @@ def probability_of_delay() -> Column:
     return vector_to_array("probability").getItem(1)
 
 
+def saved_and_reloaded(model, path: str):
+    """Save ``model`` to shared storage and return the reloaded copy.
+
+    The copy carries no training summary. A logistic regression summary
+    holds the session, and tasks that score with the in-memory model would
+    otherwise serialize the session with it; the saved model also lets later
+    jobs and streams score without refitting.
+    """
+    model.write().overwrite().save(path)
+    return type(model).load(path)
+
+
 def fit_encoders(train: DataFrame, slots: Sequence[str] = VECTOR_SLOTS) -> PipelineModel:
     return feature_pipeline(slots).fit(train)
 

@@ -22,6 +22,7 @@ from tarmac.operators import encoding, evaluation, models
 from tarmac.operators.features import clean_feature_rows, delay_features
 from tarmac.operators.splitting import TEST, TRAIN, enforce_gate, hash_split, min_rows_gate
 from tarmac.schema import CLASSIFIERS, VECTOR_SLOTS
+from tarmac.session import run_dir
 
 MODEL_NAMES = ("logistic_regression", "random_forest", "decision_tree_regression")
 
@@ -38,12 +39,14 @@ class DelayAnalysis:
         minimum_rows: int = 1000,
         slots: Sequence[str] = VECTOR_SLOTS,
         check_gate: bool = True,
+        model_dir: str | None = None,
     ):
         self.features = delay_features(stats)
         self.seed = seed
         self.train_fraction = train_fraction
         self.minimum_rows = minimum_rows
         self.slots = list(slots)
+        self.model_dir = model_dir or run_dir(stats.sparkSession, "models")
         self.clean = clean_feature_rows(self.features)
         self.split = hash_split(self.clean, seed=seed, train_fraction=train_fraction)
         self.train = self.split.filter(F.col("split") == TRAIN)
@@ -72,7 +75,10 @@ class DelayAnalysis:
     @cached_property
     def fitted(self) -> dict[str, object]:
         train = self.encoded_train
-        return {name: models.ESTIMATORS[name]().fit(train) for name in MODEL_NAMES}
+        return {
+            name: models.saved_and_reloaded(models.ESTIMATORS[name]().fit(train), f"{self.model_dir}/{name}")
+            for name in MODEL_NAMES
+        }
 
     def model(self, name: str):
         return self.fitted[name]

@@ -14,6 +14,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` in at least ``min_partitions`` partitions (default: the session's
+    default parallelism).
+
+    A table written as one large row group scans as a single task, which
+    would leave per-row work such as message decoding on one core. Only such
+    narrow inputs are redistributed (round-robin); a scan that already has
+    enough splits, as large tables do, is returned unchanged, without a
+    shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_rows else df
