@@ -171,10 +171,11 @@ def reconcile_feed_with_stats(stats: DataFrame, decoded: DataFrame) -> DataFrame
     """
     key_ok = F.col("airport_code").isNotNull() & F.col("time_label").isNotNull()
     pair = F.struct("statistics_flights_total", "statistics_minutes_delayed_total")
+    # one distinct pair exactly when the smallest and largest pair are equal
     export = stats.filter(key_ok).groupBy(*SNAPSHOT_KEY).agg(
         F.count(F.lit(1)).alias("stats_rows"),
-        F.count_distinct(pair).alias("_pairs"),
         F.min(pair).alias("_pair"),
+        F.max(pair).alias("_pair_max"),
     )
     feed = latest_snapshot(decoded, with_count=True).select(
         *SNAPSHOT_KEY,
@@ -183,7 +184,7 @@ def reconcile_feed_with_stats(stats: DataFrame, decoded: DataFrame) -> DataFrame
     )
     joined = export.join(feed, SNAPSHOT_KEY, "full_outer")
     same = (
-        (F.col("_pairs") == 1)
+        F.col("_pair").eqNullSafe(F.col("_pair_max"))
         & F.col("_latest_pair").isNotNull()
         & F.col("_pair").getField("statistics_flights_total").eqNullSafe(
             F.col("_latest_pair").getField("statistics_flights_total")
