@@ -234,6 +234,30 @@ def model_scoreboard(scores: DataFrame) -> DataFrame:
 
 
 
+def calibration_by_run(scores: DataFrame, buckets: int = 10) -> DataFrame:
+    """Predicted probability against the observed delay rate, per classifier run.
+
+    Distinct scores with a 0/1 label and a probability fall into ``buckets``
+    equal-width probability bins (a probability of 1.0 joins the top bin).
+    Per run and bin: rows, mean predicted probability and the share actually
+    delayed. A well calibrated model has the two close in every bin. One
+    aggregate with a map-side partial step, so a hot run is combined early.
+    """
+    usable = scores.filter(
+        F.col("model").isin(*CLASSIFIERS)
+        & F.col("is_delayed").isin(0, 1)
+        & F.col("probability").isNotNull()
+        & ~F.isnan("probability")
+    )
+    rows = distinct_scores(usable, ["is_delayed", "probability"])
+    bucket = F.least(F.floor(F.col("probability") * buckets), F.lit(buckets - 1)).cast("int")
+    return rows.groupBy(*RUN_KEYS, bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("scored_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("is_delayed").cast("double")).alias("delayed_share"),
+    )
+
+
 # ---- DuckDB statements over the score table; they state what the jobs above return.
 
 def _sql_safe(a: str, b: str) -> str:
@@ -367,3 +391,14 @@ SELECT model, run_id,
        CASE WHEN model = 'decision_tree_regression' AND rn > 0 THEN sqrt(sse / rn) END AS rmse
 FROM c
 """
+
+CALIBRATION_BY_RUN_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT model, run_id, score_id, is_delayed, probability
+  FROM delay_scores
+  WHERE model IN {_CLS} AND is_delayed IN (0, 1) AND probability IS NOT NULL AND NOT isnan(probability)
+)
+SELECT model, run_id, least(floor(probability * 10), 9)::INTEGER AS bucket, count(*)::BIGINT AS scored_rows,
+       avg(probability) AS mean_probability, avg(is_delayed::DOUBLE) AS delayed_share
+FROM s GROUP BY ALL
+"""

@@ -201,6 +201,53 @@ def reconcile_feed_with_stats(stats: DataFrame, decoded: DataFrame) -> DataFrame
     )
 
 
+def month_end(label):
+    """Start of the month after a ``YYYY/MM`` label (also ``YYYY-MM`` and
+    ``YYYY/M``), as a timestamp; NULL for other labels."""
+    parts = F.regexp_extract(label, r"^(\d{4})[/-](\d{1,2})$", 0)
+    year = F.regexp_extract(label, r"^(\d{4})[/-](\d{1,2})$", 1)
+    month = F.regexp_extract(label, r"^(\d{4})[/-](\d{1,2})$", 2)
+    ok = (parts != "") & month.cast("int").between(1, 12)
+    first = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+    return F.when(ok, F.add_months(F.when(ok, first), 1).cast("timestamp"))
+
+
+def feed_delivery_lag(decoded: DataFrame) -> DataFrame:
+    """How long after month end each airport-month's final snapshot arrived.
+
+    Per (airport_code, time_label) over usable decoded messages: all
+    messages, those sent during the month (running snapshots), the first
+    message at or after month end (the final snapshot), its delay in hours,
+    and whether later messages changed the flight or minute totals (a
+    revision). Labels that do not name a month give NULL timing columns.
+    """
+    end = month_end(F.col("time_label"))
+    after = F.col("timestamp") >= F.col("_end")
+    totals = F.struct("statistics_flights_total", "statistics_minutes_delayed_total")
+    grouped = (
+        _usable(decoded)
+        .withColumn("_end", end)
+        .groupBy(*SNAPSHOT_KEY, "_end")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("timestamp") < F.col("_end")).alias("in_month_messages"),
+            F.min(F.when(after, F.col("timestamp"))).alias("final_at"),
+            F.min(F.when(after, totals)).alias("_lo"),
+            F.max(F.when(after, totals)).alias("_hi"),
+        )
+    )
+    lag = (F.unix_micros("final_at") - F.unix_micros("_end")) / 3.6e9
+    return grouped.select(
+        *SNAPSHOT_KEY,
+        F.col("_end").alias("month_end"),
+        "messages",
+        "in_month_messages",
+        "final_at",
+        lag.alias("lag_hours"),
+        (F.col("_lo").isNotNull() & ~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("revised"),
+    )
+
+
 def _int32(c):
     col = F.col(c)
     return F.when(col.between(-(2**31), 2**31 - 1), col.cast("int"))

@@ -74,6 +74,10 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.prediction_sample(_scores(spark, data_dir))
 
 
+def calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.calibration_by_run(_scores(spark, data_dir))
+
+
 def model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.model_scoreboard(_scores(spark, data_dir))
 
@@ -200,6 +204,10 @@ def features_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.features_from_snapshot(latest_feed_snapshot(spark, data_dir))
 
 
+def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_delivery_lag(_decoded_feed(spark, data_dir))
+
+
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.redelivered_messages(_feed(spark, data_dir))
 

@@ -15,6 +15,7 @@ ORACLES = {
     "classification_report_by_run": evaluation.CLASSIFICATION_REPORT_BY_RUN_SQL,
     "rmse_by_run": evaluation.RMSE_BY_RUN_SQL,
     "prediction_sample": evaluation.PREDICTION_SAMPLE_SQL,
+    "calibration_by_run": evaluation.CALIBRATION_BY_RUN_SQL,
     "model_scoreboard": evaluation.MODEL_SCOREBOARD_SQL,
     "delay_features": features.DELAY_FEATURES_SQL,
     "clean_feature_rows": features.CLEAN_FEATURE_ROWS_SQL,

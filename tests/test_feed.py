@@ -143,3 +143,34 @@ def test_reconcile_matches_python(spark, data_root):
             and next(iter(p)) == (snap[1]["statistics_flights_total"], snap[1]["statistics_minutes_delayed_total"])
         )
         assert row["matches"] == expected, key
+
+
+def test_delivery_lag_matches_python(spark, data_root):
+    import datetime as dt
+    import re
+
+    data_dir = f"{data_root}/odd"
+    messages = read_table(spark, data_dir, "feed_messages")
+    groups = {}
+    for r in messages.select("timestamp", "value").collect():
+        fields, reason = decode(r["value"], ANALYSIS_FIELDS)
+        if reason is not None or fields["airport_code"] is None or fields["time_label"] is None:
+            continue
+        groups.setdefault((fields["airport_code"], fields["time_label"]), []).append((r["timestamp"], fields))
+    got = {(r["airport_code"], r["time_label"]): r for r in jobs.feed_delivery_lag(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    for key, msgs in groups.items():
+        row = got[key]
+        m = re.fullmatch(r"(\d{4})[/-](\d{1,2})", key[1])
+        assert row["messages"] == len(msgs)
+        if not m or not 1 <= int(m.group(2)) <= 12:
+            assert row["month_end"] is None
+            continue
+        y, mo = int(m.group(1)), int(m.group(2))
+        end = dt.datetime(y + (mo == 12), mo % 12 + 1, 1)
+        assert row["month_end"] == end
+        after = [(t, f) for t, f in msgs if t >= end]
+        assert row["in_month_messages"] == len(msgs) - len(after)
+        assert row["final_at"] == (min(t for t, _ in after) if after else None)
+        pairs = {(f["statistics_flights_total"], f["statistics_minutes_delayed_total"]) for _, f in after}
+        assert row["revised"] == (len(pairs) > 1)
