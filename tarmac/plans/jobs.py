@@ -17,7 +17,7 @@ from tarmac.operators import encoding, evaluation, feed, features, splitting
 from tarmac.plans.analysis import DelayAnalysis, analysis_without_leak
 from tarmac.plans import flows
 from tarmac.session import run_dir
-from tarmac.sources.store import Store, VersionedTable
+from tarmac.sources.store import PartitionVersions, Store, VersionedTable
 from tarmac.sources.tables import FEED_TABLE, SCORES_TABLE, STATS_TABLE, STORE_TABLE, read_table
 from tarmac.sources.topic import Topic
 from tarmac.streaming import ingest, scoring
@@ -271,7 +271,7 @@ def stream_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_upsert_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "stream-upsert")
-    target = VersionedTable(f"{work}/latest")
+    target = PartitionVersions(f"{work}/latest", "month")
     ingest.stream_upsert_latest(spark, feed_topic(data_dir), target, f"{work}/checkpoint")
     return target.read(spark)
 

@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -126,3 +128,64 @@ class VersionedTable:
         return version
 
 
+
+
+@dataclass(frozen=True)
+class PartitionVersions:
+    """A table whose partitions are replaced independently, one version at a time.
+
+    Version ``v`` is written under ``root/v=<v>/`` partitioned by
+    ``partition``; it holds only the partitions it replaced. The current
+    table takes, for every partition value, the files of the highest
+    version that wrote it, so an update touching a few partitions rewrites
+    only those. Rewriting a version replaces it, which makes retries
+    idempotent. Finding the current files lists file names only.
+    """
+
+    root: str
+    partition: str
+
+    def _pattern(self) -> re.Pattern:
+        return re.compile(rf"^(.*/v=(\d+)/{re.escape(self.partition)}=([^/]+))/[^/]+$")
+
+    def _current(self, spark: SparkSession, before: int | None = None) -> dict[str, tuple[int, str]]:
+        try:
+            files = spark.read.parquet(self.root).inputFiles()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return {}
+            raise
+        best: dict[str, tuple[int, str]] = {}
+        pattern = self._pattern()
+        for f in files:
+            m = pattern.match(f)
+            if not m:
+                continue
+            # file names come back as URIs, escaping the already escaped partition value
+            version, value, folder = int(m.group(2)), unquote(unquote(m.group(3))), unquote(m.group(1))
+            if before is not None and version >= before:
+                continue
+            if value not in best or version > best[value][0]:
+                best[value] = (version, folder)
+        return best
+
+    def read(
+        self, spark: SparkSession, before: int | None = None, values: list[str] | None = None
+    ) -> DataFrame | None:
+        """Current rows (of versions below ``before``, of partitions in ``values``)."""
+        current = self._current(spark, before)
+        folders = [folder for value, (_, folder) in current.items() if values is None or value in values]
+        if not folders:
+            return None
+        return spark.read.parquet(*folders)
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` (holding the ``partition`` column) as ``version``.
+
+        Rows are clustered by partition value first, so each partition is
+        written as one file rather than one per task.
+        """
+        clustered = df.repartition(F.col(self.partition))
+        clustered.write.mode("overwrite").partitionBy(self.partition).parquet(
+            f"{self.root.rstrip('/')}/v={version}"
+        )

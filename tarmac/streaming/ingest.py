@@ -26,7 +26,7 @@ from tarmac.operators.feed import (
     merge_snapshots,
 )
 from tarmac.schema import ANALYSIS_FIELDS
-from tarmac.sources.store import Store, VersionedTable, append_stream, run_to_end
+from tarmac.sources.store import PartitionVersions, Store, append_stream, run_to_end
 from tarmac.sources.topic import Topic, read_stream
 
 
@@ -94,23 +94,33 @@ def stream_with_quarantine(
     run_to_end(query)
 
 
-def stream_upsert_latest(spark: SparkSession, topic: Topic, target: VersionedTable, checkpoint: str) -> None:
+def stream_upsert_latest(spark: SparkSession, topic: Topic, target: PartitionVersions, checkpoint: str) -> None:
     """Keep ``target`` holding the latest snapshot per airport and month.
 
-    Each micro-batch is first reduced to its own latest row per key, then
-    merged with the current version by (timestamp, partition, offset), and
-    written as the version numbered by the batch id. A retried batch reads
-    the version before it and rewrites its own, so retries are idempotent
-    and a late message with an older timestamp never overwrites a newer row.
+    ``target`` is partitioned by month label (its ``partition`` column is a
+    copy of ``time_label``). Each micro-batch is reduced to its own latest
+    row per key, merged with the current rows of only the months it touches
+    by (timestamp, partition, offset), and written as the version numbered
+    by the batch id. A stream mostly carries the current month, so a batch
+    rewrites a few month partitions rather than the table. A retried batch
+    reads the versions before it and rewrites its own, so retries are
+    idempotent, and a late message with an older timestamp never overwrites
+    a newer row.
     """
     decoded = decode_analysis_fields(read_stream(spark, topic))
+    part = target.partition
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_snapshot(batch)
-        previous = target.latest(batch.sparkSession, before=batch_id)
-        if previous is not None:
-            incoming = merge_snapshots(target.read(batch.sparkSession, previous), incoming)
-        target.write(incoming, batch_id)
+        incoming = latest_snapshot(batch).persist()
+        try:
+            months = [r[0] for r in incoming.select("time_label").distinct().collect()]
+            if not months:
+                return
+            previous = target.read(batch.sparkSession, before=batch_id, values=months)
+            merged = incoming if previous is None else merge_snapshots(previous, incoming)
+            target.write(merged.withColumn(part, F.col("time_label")), batch_id)
+        finally:
+            incoming.unpersist()
 
     query = (
         decoded.writeStream.foreachBatch(merge)

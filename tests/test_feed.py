@@ -9,7 +9,7 @@ from tarmac.operators import feed
 from tarmac.plans import jobs
 from tarmac.schema import ANALYSIS_FIELDS, STREAM_COLUMNS
 from tarmac.session import shared_dir
-from tarmac.sources.store import Store, VersionedTable
+from tarmac.sources.store import PartitionVersions, Store
 from tarmac.sources.tables import read_table
 from tarmac.sources.topic import Topic, publish
 from tarmac.streaming import ingest
@@ -52,10 +52,12 @@ def test_latest_snapshot_matches_python(spark, odd_feed):
 def test_stream_upsert_in_portions_equals_batch(spark, odd_feed):
     work = _fresh(spark, "upsert")
     topic = Topic(path=f"{work}/topic")
-    target = VersionedTable(f"{work}/latest")
+    target = PartitionVersions(f"{work}/latest", "month")
     # deliver newest messages first, so late older snapshots must not win
     cut = odd_feed.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
-    for portion in (odd_feed.filter(F.col("timestamp") >= cut), odd_feed.filter(F.col("timestamp") < cut)):
+    late = odd_feed.filter(F.col("timestamp") < cut)
+    for portion in (odd_feed.filter(F.col("timestamp") >= cut), late.filter(F.col("partition") < 6),
+                    late.filter(F.col("partition") >= 6)):
         portion.write.mode("append").parquet(topic.path)
         ingest.stream_upsert_latest(spark, topic, target, f"{work}/checkpoint")
     ingest.stream_upsert_latest(spark, topic, target, f"{work}/checkpoint")  # restart, nothing new
