@@ -75,10 +75,13 @@ class DelayAnalysis:
     @cached_property
     def fitted(self) -> dict[str, object]:
         train = self.encoded_train
-        return {
-            name: models.saved_and_reloaded(models.ESTIMATORS[name]().fit(train), f"{self.model_dir}/{name}")
-            for name in MODEL_NAMES
-        }
+        try:
+            return {
+                name: models.saved_and_reloaded(models.ESTIMATORS[name]().fit(train), f"{self.model_dir}/{name}")
+                for name in MODEL_NAMES
+            }
+        finally:
+            train.unpersist()
 
     def model(self, name: str):
         return self.fitted[name]
