@@ -47,6 +47,7 @@ class DelayAnalysis:
         self.minimum_rows = minimum_rows
         self.slots = list(slots)
         self.model_dir = model_dir or run_dir(stats.sparkSession, "models")
+        self._models: dict[str, object] = {}
         self.clean = clean_feature_rows(self.features)
         self.split = hash_split(self.clean, seed=seed, train_fraction=train_fraction)
         self.train = self.split.filter(F.col("split") == TRAIN)
@@ -72,19 +73,12 @@ class DelayAnalysis:
     def encoded_test(self) -> DataFrame:
         return self.encoders.transform(self.test)
 
-    @cached_property
-    def fitted(self) -> dict[str, object]:
-        train = self.encoded_train
-        try:
-            return {
-                name: models.saved_and_reloaded(models.ESTIMATORS[name]().fit(train), f"{self.model_dir}/{name}")
-                for name in MODEL_NAMES
-            }
-        finally:
-            train.unpersist()
-
     def model(self, name: str):
-        return self.fitted[name]
+        """Model ``name`` fitted on the encoded training rows (fitted on first use)."""
+        if name not in self._models:
+            fitted = models.ESTIMATORS[name]().fit(self.encoded_train)
+            self._models[name] = models.saved_and_reloaded(fitted, f"{self.model_dir}/{name}")
+        return self._models[name]
 
     def scored(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """Rows (default: encoded test rows) scored by model ``name``."""
@@ -149,9 +143,16 @@ class DelayAnalysis:
         return encoding.scaler_statistics(indexer.transform(self.train), self.slots)
 
     def close(self) -> None:
+        """Release the cached training rows; fitted models stay usable."""
         if "encoded_train" in self.__dict__:
             self.encoded_train.unpersist()
 
+    def __enter__(self) -> "DelayAnalysis":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
+
 
 def analysis_without_leak(stats: DataFrame, **kwargs) -> DataFrame:
     """Both classifiers trained without ``avg_delay_per_flight``.
@@ -162,6 +163,9 @@ def analysis_without_leak(stats: DataFrame, **kwargs) -> DataFrame:
     """
     slots = [s for s in VECTOR_SLOTS if s != "avg_delay_per_flight"]
     a = DelayAnalysis(stats, slots=slots, **kwargs)
+    for name in CLASSIFIERS:
+        a.model(name)
+    a.close()
     out = None
     for name in CLASSIFIERS:
         s = a.scored(name)

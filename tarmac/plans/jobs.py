@@ -158,20 +158,27 @@ def scaler_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysis(spark, data_dir, check_gate=False).scaler_statistics()
 
 
+# Results below are built while the analysis is open: the models they need
+# are fitted then, and the cached training rows are released on exit.
+
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analysis(spark, data_dir).scored_test("logistic_regression")
+    with _analysis(spark, data_dir) as a:
+        return a.scored_test("logistic_regression")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analysis(spark, data_dir).scored_test("random_forest")
+    with _analysis(spark, data_dir) as a:
+        return a.scored_test("random_forest")
 
 
 def train_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analysis(spark, data_dir).scored_test("decision_tree_regression")
+    with _analysis(spark, data_dir) as a:
+        return a.scored_test("decision_tree_regression")
 
 
 def score_all_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analysis(spark, data_dir).scored_all()
+    with _analysis(spark, data_dir) as a:
+        return a.scored_all()
 
 
 def train_without_leaking_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,15 +186,18 @@ def train_without_leaking_feature(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def delay_model_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analysis(spark, data_dir).summary()
+    with _analysis(spark, data_dir) as a:
+        return a.summary()
 
 
 def analysis_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analysis(spark, data_dir).confusion_matrices()
+    with _analysis(spark, data_dir) as a:
+        return a.confusion_matrices()
 
 
 def analysis_classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analysis(spark, data_dir).classification_reports()
+    with _analysis(spark, data_dir) as a:
+        return a.classification_reports()
 
 
 # ---- feed and store -----------------------------------------------------------
@@ -277,14 +287,11 @@ def stream_upsert_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    analysis = _analysis(spark, data_dir)
+    with _analysis(spark, data_dir) as analysis:
+        encoders, classifier = analysis.encoders, analysis.model("logistic_regression")
     work = run_dir(spark, "stream-score")
     table = Store(path=f"{work}/scores")
-    scoring.stream_score(
-        spark, feed_topic(data_dir), analysis.encoders, analysis.model("logistic_regression"),
-        table, f"{work}/checkpoint",
-    )
-    analysis.close()
+    scoring.stream_score(spark, feed_topic(data_dir), encoders, classifier, table, f"{work}/checkpoint")
     return spark.read.parquet(table.path)
 
 
