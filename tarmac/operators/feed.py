@@ -263,7 +263,11 @@ def upsert_store(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
     keys = snapshot.select(
         F.col("airport_code").alias("Airport_Code"), F.col("time_label").alias("Time_Label")
     )
-    kept = stored.join(keys, ["Airport_Code", "Time_Label"], "left_anti").select(
+    # Documents without a full key can match no feed key; they bypass the join
+    # so that the many empty records do not all land in one join partition.
+    keyed = F.col("Airport_Code").isNotNull() & F.col("Time_Label").isNotNull()
+    unmatched = stored.filter(keyed).join(keys, ["Airport_Code", "Time_Label"], "left_anti")
+    kept = unmatched.unionByName(stored.filter(~keyed)).select(
         F.lit("store").alias("source"), *STREAM_COLUMNS
     )
     fresh = snapshot.select(
