@@ -54,7 +54,7 @@ def decode_messages(
     once per row; the optimizer keeps such projections apart because their
     outputs are reused. The decoded row is emitted through ``inline``: filters
     on decoded columns stay above that generator instead of being pushed
-    into the decoding, where they would repeat the parse for every reference.
+    into the decoding, where they would repeat the parse for every use.
     """
     keep = list(keep)
     text = F.col(value).cast("string")
