@@ -20,12 +20,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A table written as one large row group scans as a single task, which
     would leave per-row work such as message decoding on one core. Only such
-    narrow inputs are redistributed (round-robin); a scan that already has
-    enough splits, as large tables do, is returned unchanged, without a
-    shuffle.
+    narrow inputs (fewer splits than a quarter of the target) are
+    redistributed, round-robin; a scan that already has many splits, as
+    large tables do, is returned unchanged, without a shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() * 4 >= target:
         return df
     return df.repartition(target)
 

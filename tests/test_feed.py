@@ -176,3 +176,28 @@ def test_delivery_lag_matches_python(spark, data_root):
         assert row["final_at"] == (min(t for t, _ in after) if after else None)
         pairs = {(f["statistics_flights_total"], f["statistics_minutes_delayed_total"]) for _, f in after}
         assert row["revised"] == (len(pairs) > 1)
+
+
+def test_stream_scores_equal_batch_scores(spark, data_root):
+    from tarmac.operators.features import clean_feature_rows, delay_features
+    from tarmac.operators.models import probability_of_delay
+    from tarmac.plans.analysis import DelayAnalysis
+    from tarmac.streaming.scoring import stream_score
+
+    data_dir = f"{data_root}/sf0.01"
+    with DelayAnalysis(read_table(spark, data_dir, "airport_monthly_stats")) as a:
+        encoders, lr = a.encoders, a.model("logistic_regression")
+    work = _fresh(spark, "score")
+    table = Store(path=f"{work}/scores")
+    stream_score(spark, jobs.feed_topic(data_dir), encoders, lr, table, f"{work}/checkpoint")
+    streamed = spark.read.parquet(table.path)
+    decoded = feed.decode_analysis_fields(read_table(spark, data_dir, "feed_messages")).filter(~F.col("corrupt"))
+    rows = clean_feature_rows(delay_features(decoded, keep=("partition", "offset")))
+    batch = lr.transform(encoders.transform(rows)).select(
+        "partition", "offset", "origin_airport", "time_label",
+        probability_of_delay().alias("probability"), "prediction",
+    )
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
+    bad = streamed.filter((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count()
+    assert bad == 0
