@@ -15,17 +15,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` in at least ``min_partitions`` partitions (default: the session's
-    default parallelism).
-
-    A table written as one large row group scans as a single task, which
-    would leave per-row work such as message decoding on one core. Only such
-    narrow inputs (fewer splits than a quarter of the target) are
-    redistributed, round-robin; a scan that already has many splits, as
-    large tables do, is returned unchanged, without a shuffle.
+    """``df`` redistributed over ``min_partitions`` tasks (default: the
+    session's default parallelism) when it is read from only a few files.
+
+    Spark splits a file by byte ranges, but a Parquet row group is read by
+    one task only, so a table written as one large row group scans in a
+    single busy task whatever the split count says, which would leave
+    per-row work such as message decoding on one core. Inputs of fewer files
+    than a quarter of the target are therefore redistributed round-robin;
+    a table stored as many files, as large tables are, is returned unchanged,
+    without a shuffle. Only file names are listed to decide.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 >= target:
+    if len(df.inputFiles()) * 4 >= target:
         return df
     return df.repartition(target)
 
