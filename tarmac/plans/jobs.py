@@ -35,9 +35,18 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_TABLE)
 
 
-def feed_topic(data_dir: str) -> Topic:
-    """The feed table as a file-backed topic that streams can subscribe to."""
-    return Topic(path=data_dir, file_glob=f"{FEED_TABLE}.parquet")
+def feed_topic(data_dir: str, spark: SparkSession | None = None) -> Topic:
+    """The feed table as a file-backed topic that streams can subscribe to.
+
+    With a session, a feed stored as fewer files than a quarter of the
+    session's parallelism is spread over that many tasks per micro-batch.
+    """
+    topic = Topic(path=data_dir, file_glob=f"{FEED_TABLE}.parquet")
+    if spark is None:
+        return topic
+    width = spark.sparkContext.defaultParallelism
+    files = len(read_table(spark, data_dir, FEED_TABLE, spread_rows=False).inputFiles())
+    return Topic(path=topic.path, file_glob=topic.file_glob, spread_to=width if files * 4 < width else None)
 
 
 # ---- logged model scores ------------------------------------------------
@@ -253,21 +262,21 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_topic_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "ingest")
     store = Store(path=f"{work}/store")
-    ingest.ingest_stream_fields(spark, feed_topic(data_dir), store, f"{work}/checkpoint")
+    ingest.ingest_stream_fields(spark, feed_topic(data_dir, spark), store, f"{work}/checkpoint")
     return spark.read.parquet(store.path)
 
 
 def ingest_all_analysis_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "ingest-analysis")
     store = Store(path=f"{work}/store")
-    ingest.ingest_analysis_fields(spark, feed_topic(data_dir), store, f"{work}/checkpoint")
+    ingest.ingest_analysis_fields(spark, feed_topic(data_dir, spark), store, f"{work}/checkpoint")
     return spark.read.parquet(store.path)
 
 
 def stream_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "stream-features")
     table = Store(path=f"{work}/features")
-    ingest.stream_delay_features(spark, feed_topic(data_dir), table, f"{work}/checkpoint")
+    ingest.stream_delay_features(spark, feed_topic(data_dir, spark), table, f"{work}/checkpoint")
     return spark.read.parquet(table.path)
 
 
@@ -275,14 +284,14 @@ def stream_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFr
     work = run_dir(spark, "stream-quarantine")
     good = ingest.BatchFolders(f"{work}/store")
     bad = ingest.BatchFolders(f"{work}/quarantine")
-    ingest.stream_with_quarantine(spark, feed_topic(data_dir), good, bad, f"{work}/checkpoint")
+    ingest.stream_with_quarantine(spark, feed_topic(data_dir, spark), good, bad, f"{work}/checkpoint")
     return bad.read(spark)
 
 
 def stream_upsert_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "stream-upsert")
     target = PartitionVersions(f"{work}/latest", "month")
-    ingest.stream_upsert_latest(spark, feed_topic(data_dir), target, f"{work}/checkpoint")
+    ingest.stream_upsert_latest(spark, feed_topic(data_dir, spark), target, f"{work}/checkpoint")
     return target.read(spark)
 
 
@@ -291,7 +300,7 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         encoders, classifier = analysis.encoders, analysis.model("logistic_regression")
     work = run_dir(spark, "stream-score")
     table = Store(path=f"{work}/scores")
-    scoring.stream_score(spark, feed_topic(data_dir), encoders, classifier, table, f"{work}/checkpoint")
+    scoring.stream_score(spark, feed_topic(data_dir, spark), encoders, classifier, table, f"{work}/checkpoint")
     return spark.read.parquet(table.path)
 
 

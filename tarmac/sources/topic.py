@@ -27,12 +27,16 @@ class Topic:
 
     ``brokers`` selects Kafka; otherwise ``path`` is a folder of Parquet
     message files, optionally narrowed to the files matching ``file_glob``.
+    ``spread_to`` redistributes each micro-batch of a file-backed topic over
+    that many tasks; set it only for topics stored as a few large files,
+    whose row groups would otherwise be decoded by one task each.
     """
 
     name: str = DEFAULT_TOPIC
     path: str | None = None
     brokers: str | None = None
     file_glob: str | None = None
+    spread_to: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -61,7 +65,8 @@ def read_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int |
     reader = _file_reader(spark.readStream, topic)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(topic.path)
+    stream = reader.parquet(topic.path)
+    return stream.repartition(topic.spread_to) if topic.spread_to else stream
 
 
 def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
