@@ -50,7 +50,7 @@ def confusion_cells(
     )
 
 
-def _cells(df: DataFrame) -> tuple[Column, Column, Column, Column]:
+def _cells() -> tuple[Column, Column, Column, Column]:
     return F.col("tn"), F.col("fp"), F.col("fn"), F.col("tp")
 
 
@@ -72,7 +72,7 @@ def confusion_matrix(cells: DataFrame, group_cols: Sequence[str], with_rows: boo
 
 def class_metrics(cells: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support of classes 0 and 1 per group."""
-    m = M.class_metrics(*_cells(cells))
+    m = M.class_metrics(*_cells())
 
     def row(cls: int) -> Column:
         return F.struct(
@@ -87,12 +87,12 @@ def class_metrics(cells: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def macro_average(cells: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    avg = M.macro_average(M.class_metrics(*_cells(cells)))
+    avg = M.macro_average(M.class_metrics(*_cells()))
     return cells.select(*group_cols, *[avg[k].alias(k) for k in ("precision", "recall", "f1")])
 
 
 def weighted_average(cells: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    avg = M.weighted_average(M.class_metrics(*_cells(cells)))
+    avg = M.weighted_average(M.class_metrics(*_cells()))
     return cells.select(*group_cols, *[avg[k].alias(k) for k in ("precision", "recall", "f1")])
 
 
@@ -102,7 +102,7 @@ def classification_report(cells: DataFrame, group_cols: Sequence[str]) -> DataFr
     The accuracy row carries the accuracy in the F1 column with 0 precision
     and recall; the three summary rows give all scored rows as support.
     """
-    m = M.class_metrics(*_cells(cells))
+    m = M.class_metrics(*_cells())
     macro, weighted = M.macro_average(m), M.weighted_average(m)
     total = F.col("scored_rows")
 
@@ -157,6 +157,22 @@ def run_cells(scores: DataFrame) -> DataFrame:
     return confusion_cells(classifier_scores(scores), RUN_KEYS)
 
 
+def accuracy_by_month(scores: DataFrame) -> DataFrame:
+    """Accuracy and delayed share of each classifier run per report month.
+
+    Shows whether a model degrades on some months. Distinct usable scores
+    are grouped by run and ``time_label`` (NULL labels form their own group)
+    in one aggregate.
+    """
+    rows = classifier_scores(scores, ["time_label"])
+    p, y = predicted_class(F.col("prediction")), F.col("is_delayed")
+    return rows.groupBy(*RUN_KEYS, "time_label").agg(
+        F.count(F.lit(1)).alias("scored_rows"),
+        (F.count_if(p == y) / F.count(F.lit(1))).alias("accuracy"),
+        (F.count_if(y == 1) / F.count(F.lit(1))).alias("delayed_share"),
+    )
+
+
 def accuracy_by_run(scores: DataFrame) -> DataFrame:
     return run_cells(scores).select(*RUN_KEYS, "scored_rows", accuracy_column().alias("accuracy"))
 
@@ -217,7 +233,7 @@ def model_scoreboard(scores: DataFrame) -> DataFrame:
         F.count_if(reg_ok).alias("reg_rows"),
         F.sum(F.when(reg_ok, err * err)).alias("sse"),
     )
-    m = M.class_metrics(*_cells(agg))
+    m = M.class_metrics(*_cells())
     macro, weighted = M.macro_average(m), M.weighted_average(m)
     is_cls, is_reg = model.isin(*CLASSIFIERS), model.isin(*REGRESSORS)
     scored = F.when(is_cls, F.col("cls_rows")).when(is_reg, F.col("reg_rows")).otherwise(F.lit(0))
@@ -402,3 +418,15 @@ SELECT model, run_id, least(floor(probability * 10), 9)::INTEGER AS bucket, coun
        avg(probability) AS mean_probability, avg(is_delayed::DOUBLE) AS delayed_share
 FROM s GROUP BY ALL
 """
+
+ACCURACY_BY_MONTH_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT model, run_id, score_id, is_delayed, prediction, time_label
+  FROM delay_scores
+  WHERE model IN {_CLS} AND is_delayed IS NOT NULL AND prediction IS NOT NULL
+)
+SELECT model, run_id, time_label, count(*)::BIGINT AS scored_rows,
+       count(*) FILTER (WHERE (CASE WHEN prediction = 1.0 THEN 1 ELSE 0 END) = is_delayed)::DOUBLE / count(*) AS accuracy,
+       count(*) FILTER (WHERE is_delayed = 1)::DOUBLE / count(*) AS delayed_share
+FROM s GROUP BY model, run_id, time_label
+"""

@@ -102,5 +102,6 @@ def fit_encoders(train: DataFrame, slots: Sequence[str] = VECTOR_SLOTS) -> Pipel
     return feature_pipeline(slots).fit(train)
 
 
-def as_arrays(df: DataFrame, *vectors: str) -> list[Column]:
+def as_arrays(*vectors: str) -> list[Column]:
+    """Vector columns as ``array<double>`` columns of the same names."""
     return [vector_to_array(v).alias(v) for v in vectors]

@@ -136,7 +136,7 @@ class DelayAnalysis:
 
     def scaled_vectors(self) -> DataFrame:
         rows = self.encoders.transform(self.split)
-        return rows.select("origin_airport", "time_label", "split", *models.as_arrays(rows, "raw_features", "features"))
+        return rows.select("origin_airport", "time_label", "split", *models.as_arrays("raw_features", "features"))
 
     def scaler_statistics(self) -> DataFrame:
         indexer = self.encoders.stages[0]

@@ -55,6 +55,10 @@ def accuracy_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_by_run(_scores(spark, data_dir))
 
 
+def accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.accuracy_by_month(_scores(spark, data_dir))
+
+
 def confusion_matrix_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(evaluation.run_cells(_scores(spark, data_dir)), evaluation.RUN_KEYS)
 

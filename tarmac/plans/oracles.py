@@ -8,6 +8,7 @@ from tarmac.operators import encoding, evaluation, features, feed, splitting
 
 ORACLES = {
     "accuracy_by_run": evaluation.ACCURACY_BY_RUN_SQL,
+    "accuracy_by_month": evaluation.ACCURACY_BY_MONTH_SQL,
     "confusion_matrix_by_run": evaluation.CONFUSION_MATRIX_BY_RUN_SQL,
     "class_metrics_by_run": evaluation.CLASS_METRICS_BY_RUN_SQL,
     "macro_average_by_run": evaluation.MACRO_AVERAGE_BY_RUN_SQL,

@@ -47,7 +47,7 @@ def test_scaler_divides_by_sample_deviation_without_centring(spark):
 
     v = VectorAssembler(inputCols=["a", "b"], outputCol="raw_features").transform(df)
     scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False).fit(v).transform(v)
-    got = [r["f"] for r in scaled.select(models.as_arrays(scaled, "features")[0].alias("f")).collect()]
+    got = [r["f"] for r in scaled.select(models.as_arrays("features")[0].alias("f")).collect()]
     assert [round(x[0], 6) for x in got] == [0.46291, 0.92582, 1.38873, 2.77746]
     assert all(x[1] == 0.0 for x in got)
 
