@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.messages import decode_messages
 from tarmac.operators.features import delay_features
-from tarmac.schema import ANALYSIS_COLUMNS, ANALYSIS_FIELDS, STREAM_COLUMNS, STREAM_FIELDS
+from tarmac.schema import ANALYSIS_FIELDS, STREAM_COLUMNS, STREAM_FIELDS
 
 POSITION = ["partition", "offset", "timestamp"]
 SNAPSHOT_KEY = ["airport_code", "time_label"]
@@ -283,12 +283,12 @@ def upsert_store(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ANALYSIS_COLUMNS",
     "bad_message_counts",
     "bad_messages",
     "decode_analysis_fields",
     "decode_stream_fields",
     "features_from_snapshot",
+    "feed_delivery_lag",
     "latest_snapshot",
     "merge_snapshots",
     "reconcile_feed_with_stats",
