@@ -248,6 +248,30 @@ def feed_delivery_lag(decoded: DataFrame) -> DataFrame:
     )
 
 
+def store_vs_feed_gaps(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per airport: months only in the feed, only in the store, and in both.
+
+    Keys are (code, label) compared exactly; stored documents without a full
+    key are left out. Both sides are reduced to distinct keys before a full
+    outer join, and the per-airport counts use a map-side partial aggregate,
+    so a hub airport with many months is combined early.
+    """
+    store_keys = (
+        stored.filter(F.col("Airport_Code").isNotNull() & F.col("Time_Label").isNotNull())
+        .select(F.col("Airport_Code").alias("airport_code"), F.col("Time_Label").alias("time_label"))
+        .distinct()
+        .withColumn("_in_store", F.lit(True))
+    )
+    feed_keys = snapshot.select(*SNAPSHOT_KEY).withColumn("_in_feed", F.lit(True))
+    both = feed_keys.join(store_keys, SNAPSHOT_KEY, "full_outer")
+    in_feed, in_store = F.col("_in_feed").isNotNull(), F.col("_in_store").isNotNull()
+    return both.groupBy("airport_code").agg(
+        F.count_if(in_feed & ~in_store).alias("feed_only_months"),
+        F.count_if(in_store & ~in_feed).alias("store_only_months"),
+        F.count_if(in_feed & in_store).alias("shared_months"),
+    )
+
+
 def _int32(c):
     col = F.col(c)
     return F.when(col.between(-(2**31), 2**31 - 1), col.cast("int"))
@@ -294,6 +318,7 @@ __all__ = [
     "reconcile_feed_with_stats",
     "redelivered_messages",
     "store_quality_audit",
+    "store_vs_feed_gaps",
     "upsert_store",
 ]
 

@@ -239,6 +239,10 @@ def store_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.store_quality_audit(read_table(spark, data_dir, STORE_TABLE))
 
 
+def store_vs_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.store_vs_feed_gaps(read_table(spark, data_dir, STORE_TABLE), latest_feed_snapshot(spark, data_dir))
+
+
 def reconcile_feed_with_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.reconcile_feed_with_stats(_stats(spark, data_dir), _decoded_feed(spark, data_dir))
 

@@ -201,3 +201,20 @@ def test_stream_scores_equal_batch_scores(spark, data_root):
     assert streamed.exceptAll(batch).count() == 0
     bad = streamed.filter((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count()
     assert bad == 0
+
+
+def test_store_vs_feed_gaps_matches_python(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    feed_keys = {tuple(r) for r in jobs.latest_feed_snapshot(spark, data_dir).select("airport_code", "time_label").collect()}
+    store_keys = {
+        (r["Airport_Code"], r["Time_Label"])
+        for r in read_table(spark, data_dir, "stored_records").collect()
+        if r["Airport_Code"] is not None and r["Time_Label"] is not None
+    }
+    expected = {}
+    for key in feed_keys | store_keys:
+        e = expected.setdefault(key[0], [0, 0, 0])
+        e[0 if key not in store_keys else 1 if key not in feed_keys else 2] += 1
+    got = {r["airport_code"]: [r["feed_only_months"], r["store_only_months"], r["shared_months"]]
+           for r in jobs.store_vs_feed_gaps(spark, data_dir).collect()}
+    assert got == expected

@@ -45,6 +45,7 @@ def test_stream_fields_use_32_bit_totals(spark):
         assert row.asDict() == {k: v for k, v in expected.items()}
 
 
+# made-up message bodies for the test, including deliberately broken ones
 @pytest.mark.parametrize(
     "body, a_b, c_d, reason",
     [
@@ -69,6 +70,7 @@ def test_edge_bodies(spark, body, a_b, c_d, reason):
 
 
 def test_invalid_utf8_is_not_json(spark):
+    # made-up body with a deliberately invalid UTF-8 sequence
     df = spark.createDataFrame([(b'{"a_b":"\xc3\x28"}',)], "value binary")
     row = decode_messages(df, [("a_b", "int")]).first()
     assert row["reason"] == "not_json"
