@@ -24,9 +24,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     per-row work such as message decoding on one core. Inputs of fewer files
     than a quarter of the target are therefore redistributed round-robin;
     a table stored as many files, as large tables are, is returned unchanged,
-    without a shuffle. Only file names are listed to decide.
+    without a shuffle. An input with many splits is recognised from its split
+    count alone; only smaller inputs have their file names listed.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= 16 * target:
+        return df
     if len(df.inputFiles()) * 4 >= target:
         return df
     return df.repartition(target)
