@@ -32,7 +32,8 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FEED_TABLE)
+    # decoding is the heaviest per-row work, so a feed stored as few files is spread
+    return read_table(spark, data_dir, FEED_TABLE, spread_rows=True)
 
 
 def feed_topic(data_dir: str, spark: SparkSession | None = None) -> Topic:
@@ -45,7 +46,7 @@ def feed_topic(data_dir: str, spark: SparkSession | None = None) -> Topic:
     if spark is None:
         return topic
     width = spark.sparkContext.defaultParallelism
-    files = len(read_table(spark, data_dir, FEED_TABLE, spread_rows=False).inputFiles())
+    files = len(read_table(spark, data_dir, FEED_TABLE).inputFiles())
     return Topic(path=topic.path, file_glob=topic.file_glob, spread_to=width if files * 4 < width else None)
 
 
@@ -160,7 +161,8 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _analysis(spark: SparkSession, data_dir: str, **kwargs) -> DelayAnalysis:
-    return DelayAnalysis(_stats(spark, data_dir), **kwargs)
+    # model fitting iterates over the training rows, so they are spread too
+    return DelayAnalysis(read_table(spark, data_dir, STATS_TABLE, spread_rows=True), **kwargs)
 
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +197,7 @@ def score_all_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_without_leaking_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis_without_leak(_stats(spark, data_dir))
+    return analysis_without_leak(read_table(spark, data_dir, STATS_TABLE, spread_rows=True))
 
 
 def delay_model_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    ``spread_rows`` applies :func:`spread`, for jobs with heavy per-row work.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
     return spread(df) if spread_rows else df
