@@ -7,8 +7,10 @@ once through its metadata log. Both are append-only.
 
 A :class:`VersionedTable` keeps whole versions of a table side by side under
 ``version=<n>`` folders; a new version is written next to the old one and
-becomes current only once complete, so a failed write never leaves a
-half-updated table behind.
+becomes current only once complete (Spark's commit protocol publishes a
+job's files when it succeeds), so a failed write never leaves a half-updated
+table behind. :class:`PartitionVersions` does the same per partition, so an
+update rewrites only the partitions it touches.
 """
 
 from __future__ import annotations
