@@ -257,14 +257,13 @@ def upsert_store_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    bad = feed.bad_messages(_feed(spark, data_dir))
+    """Write bad messages to a quarantine table and their counts per reason
+    beside it (``<table>_counts``); returns the quarantine table."""
     path = run_dir(spark, "quarantine")
-    counts = Observation("bad_messages")
-    bad.observe(
-        counts,
-        *[F.count_if(F.col("reason") == r).alias(r) for r in ("empty", "not_json", "bad_type")],
-    ).write.parquet(path)
-    return spark.read.parquet(path)
+    feed.bad_messages(_feed(spark, data_dir)).write.parquet(path)
+    quarantined = spark.read.parquet(path)
+    feed.bad_message_counts(quarantined).write.parquet(f"{path}_counts")
+    return quarantined
 
 
 # ---- streaming -----------------------------------------------------------------
