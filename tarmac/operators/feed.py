@@ -113,7 +113,10 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 
     A first aggregate over a 64-bit hash of key and body finds candidate
     groups while shuffling only fixed-width columns; the exact grouping on
-    the bytes then runs only over messages of candidate groups.
+    the bytes then runs only over messages of candidate groups. When the
+    candidate set is small, adaptive execution broadcasts it and message
+    bodies are never shuffled; when it is large, the semi-join shuffles the
+    bodies once, about the cost of grouping on the bytes directly.
     """
     h = F.xxhash64(F.col("key"), F.col("value"), F.col("key").isNull(), F.col("value").isNull())
     hashed = messages.select("partition", "timestamp", "offset", "key", "value", h.alias("_h"))
