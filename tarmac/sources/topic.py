@@ -27,9 +27,11 @@ class Topic:
 
     ``brokers`` selects Kafka; otherwise ``path`` is a folder of Parquet
     message files, optionally narrowed to the files matching ``file_glob``.
-    ``spread_to`` redistributes each micro-batch of a file-backed topic over
-    that many tasks; set it only for topics stored as a few large files,
-    whose row groups would otherwise be decoded by one task each.
+    ``spread_to`` asks for at least that many reading tasks: a Kafka source
+    splits its topic partitions (``minPartitions``); a file-backed topic
+    redistributes each micro-batch, which is worth it only for topics stored
+    as a few large files whose row groups would otherwise be decoded by one
+    task each.
     """
 
     name: str = DEFAULT_TOPIC
@@ -43,7 +45,10 @@ class Topic:
         return self.brokers is not None
 
     def kafka_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers or "", "subscribe": self.name}
+        options = {"kafka.bootstrap.servers": self.brokers or "", "subscribe": self.name}
+        if self.spread_to:
+            options["minPartitions"] = str(self.spread_to)
+        return options
 
 
 def _file_reader(reader, topic: Topic):

@@ -99,3 +99,13 @@ def test_canonical_messages_ingest_without_corruption(spark, data_root):
     values = jobs.publish_canonical_messages(spark, data_dir)
     obj = json.loads(values.first()["value"])
     assert all(k == canonical_name(k) for k in obj)
+
+
+def test_kafka_topic_options():
+    topic = Topic(brokers="broker-1:9092", spread_to=64)
+    assert topic.is_kafka
+    assert topic.kafka_options() == {
+        "kafka.bootstrap.servers": "broker-1:9092",
+        "subscribe": "flight_live_data",
+        "minPartitions": "64",
+    }
