@@ -53,13 +53,13 @@ def delay_features(
     )
 
 
-def is_complete(columns: list[str] = MODEL_COLUMNS, df: DataFrame | None = None) -> Column:
-    """True when none of ``columns`` is NULL or NaN."""
+def is_complete(df: DataFrame, columns: list[str] = MODEL_COLUMNS) -> Column:
+    """True when none of ``columns`` of ``df`` is NULL (or NaN, for floating-point columns)."""
+    types = dict(df.dtypes)
     checks = []
     for c in columns:
         col = F.col(c)
-        is_float = df is None or dict(df.dtypes).get(c) in ("double", "float")
-        checks.append(col.isNotNull() & ~F.isnan(col) if is_float else col.isNotNull())
+        checks.append(col.isNotNull() & ~F.isnan(col) if types.get(c) in ("double", "float") else col.isNotNull())
     out = checks[0]
     for check in checks[1:]:
         out = out & check
@@ -72,7 +72,7 @@ def clean_feature_rows(features: DataFrame, observation: Observation | None = No
     When ``observation`` is given, the number of kept rows is recorded as
     ``kept_rows`` while the result is computed, without a separate count job.
     """
-    kept = features.filter(is_complete(MODEL_COLUMNS, features))
+    kept = features.filter(is_complete(features))
     if observation is not None:
         kept = kept.observe(observation, F.count(F.lit(1)).alias("kept_rows"))
     return kept
@@ -91,7 +91,7 @@ def delayed_airport_months(clean: DataFrame) -> DataFrame:
 
 def cleaning_counts(features: DataFrame) -> DataFrame:
     """Rows read, kept, dropped and delayed, in one pass over the features."""
-    complete = is_complete(MODEL_COLUMNS, features)
+    complete = is_complete(features)
     counts = features.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(complete).alias("kept_rows"),

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.features import is_complete
-from tarmac.schema import MODEL_COLUMNS
 
 TRAIN, TEST = "train", "test"
 HASH_BUCKETS = 10000
@@ -118,7 +117,7 @@ def min_rows_gate(
     )
     counts = features.agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(is_complete(MODEL_COLUMNS, features) & (split == TRAIN)).alias("training_rows"),
+        F.count_if(is_complete(features) & (split == TRAIN)).alias("training_rows"),
     )
     return counts.select(
         "raw_rows",
