@@ -146,3 +146,34 @@ WHERE h.split = 'test'
   AND (h.origin_airport NOT IN (SELECT origin_airport FROM a)
        OR h.carrier_flight_id NOT IN (SELECT carrier_flight_id FROM c))
 """
+
+
+def _clean_sql() -> str:
+    from tarmac.operators.features import CLEAN_FEATURE_ROWS_SQL
+
+    return CLEAN_FEATURE_ROWS_SQL
+
+
+def _hash_split_expr() -> str:
+    from tarmac.operators.splitting import HASH_SPLIT_SQL_EXPR
+
+    return HASH_SPLIT_SQL_EXPR
+
+
+SCALER_FIT_STATISTICS_SQL = f"""
+WITH t AS (SELECT * FROM ({_clean_sql()}) c WHERE {_hash_split_expr()} = 'train'),
+idx AS ({CATEGORY_INDEX_SQL}),
+r AS (
+  SELECT a.category_index AS origin_index, k.category_index AS carrier_index, t.*
+  FROM t
+  JOIN idx a ON a.column_name = 'origin_airport' AND a.value = t.origin_airport
+  JOIN idx k ON k.column_name = 'carrier_flight_id' AND k.value = t.carrier_flight_id
+)
+SELECT 0 AS slot, 'origin_index' AS slot_name, count(*)::BIGINT AS training_rows, stddev_samp(origin_index) AS std_dev FROM r
+UNION ALL SELECT 1, 'carrier_index', count(*)::BIGINT, stddev_samp(carrier_index) FROM r
+UNION ALL SELECT 2, 'avg_delay_per_flight', count(*)::BIGINT, stddev_samp(avg_delay_per_flight) FROM r
+UNION ALL SELECT 3, 'cancellation_ratio', count(*)::BIGINT, stddev_samp(cancellation_ratio) FROM r
+UNION ALL SELECT 4, 'nas_delay_ratio', count(*)::BIGINT, stddev_samp(nas_delay_ratio) FROM r
+UNION ALL SELECT 5, 'carrier_delay_ratio', count(*)::BIGINT, stddev_samp(carrier_delay_ratio) FROM r
+UNION ALL SELECT 6, 'month_feature', count(*)::BIGINT, stddev_samp(month_feature) FROM r
+"""
