@@ -58,3 +58,11 @@ def test_spread_leaves_many_file_inputs_alone(spark, data_root):
     single.repartition(8).write.parquet(folder)
     many = spark.read.parquet(folder)
     assert spread(many, 8) is many
+
+
+@pytest.mark.parametrize("name", ["delayed_airport_months", "cleaning_counts", "split_counts"])
+def test_feature_jobs_read_only_their_columns(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+    for unused in ("airport_name", "time_year", "statistics_of_delays_weather", "statistics_flights_on_time"):
+        assert unused not in read_schema, (unused, read_schema)
