@@ -205,14 +205,17 @@ def reconcile_feed_with_stats(stats: DataFrame, decoded: DataFrame) -> DataFrame
 
 
 def month_end(label):
-    """Start of the month after a ``YYYY/MM`` label (also ``YYYY-MM`` and
+    """Start (UTC) of the month after a ``YYYY/MM`` label (also ``YYYY-MM`` and
     ``YYYY/M``), as a timestamp; NULL for other labels."""
-    parts = F.regexp_extract(label, r"^(\d{4})[/-](\d{1,2})$", 0)
-    year = F.regexp_extract(label, r"^(\d{4})[/-](\d{1,2})$", 1)
-    month = F.regexp_extract(label, r"^(\d{4})[/-](\d{1,2})$", 2)
-    ok = (parts != "") & month.cast("int").between(1, 12)
-    first = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
-    return F.when(ok, F.add_months(F.when(ok, first), 1).cast("timestamp"))
+    pattern = r"^(\d{4})[/-](\d{1,2})$"
+    year = F.regexp_extract(label, pattern, 1)
+    month = F.regexp_extract(label, pattern, 2)
+    y, m = year.try_cast("int"), month.try_cast("int")
+    ok = y.isNotNull() & m.between(1, 12)
+    next_year = F.when(m == 12, y + 1).otherwise(y)
+    next_month = F.when(m == 12, F.lit(1)).otherwise(m + 1)
+    start = F.make_timestamp(next_year, next_month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.when(ok, start)
 
 
 def feed_delivery_lag(decoded: DataFrame) -> DataFrame:
