@@ -18,10 +18,8 @@ def duck(data_dir: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
@@ -30,7 +28,11 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # floats are rounded for ordering only; values are compared with a tolerance
+    return tuple(
+        (x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0))
+        for x in row
+    )
 
 
 def rows_of_spark(df):
@@ -47,6 +49,6 @@ def assert_same_rows(actual, expected):
         assert len(a) == len(e)
         for x, y in zip(a, e):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6), (a, e)
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), (a, e)
             else:
                 assert x == y, (a, e)

@@ -7,7 +7,7 @@ from tarmac.plans.oracles import ORACLES
 from tests.frames import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_sql(spark, data_root, scale, name):
     data_dir = f"{data_root}/{scale}"
