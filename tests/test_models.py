@@ -143,3 +143,13 @@ def test_analysis_reports_follow_their_laws(spark, data_root):
     assert set(summary) == {"logistic_regression", "random_forest", "decision_tree_regression"}
     for r in summary.values():
         assert r["scored_rows"] <= r["test_rows"]
+
+
+def test_analysis_refuses_the_smallest_tables(spark, data_root):
+    from tarmac.operators.splitting import TooLittleData
+
+    data_dir = f"{data_root}/sf0.001"
+    gate = jobs.min_rows_gate(spark, data_dir).first()
+    assert gate["raw_rows"] < 1000 and gate["passed"] is False
+    with pytest.raises(TooLittleData):
+        jobs.delay_model_analysis(spark, data_dir)
