@@ -218,3 +218,13 @@ def test_store_vs_feed_gaps_matches_python(spark, data_root):
     got = {r["airport_code"]: [r["feed_only_months"], r["store_only_months"], r["shared_months"]]
            for r in jobs.store_vs_feed_gaps(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_a_failing_stream_fails_the_run(spark, data_root):
+    from pyspark.errors import StreamingQueryException
+
+    # the MongoDB connector is not installed here, so every batch write fails
+    store = Store(uri="mongodb://localhost:27017/airtraffic.flight_history_live")
+    work = _fresh(spark, "failing")
+    with pytest.raises(StreamingQueryException):
+        ingest.ingest_stream_fields(spark, jobs.feed_topic(f"{data_root}/sf0.001"), store, f"{work}/checkpoint")
