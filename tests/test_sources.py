@@ -109,3 +109,21 @@ def test_kafka_topic_options():
         "subscribe": "flight_live_data",
         "minPartitions": "64",
     }
+
+
+def test_file_topic_positions_are_unique_and_increase(spark, odd_stats):
+    from pyspark.sql import functions as F
+
+    from tarmac.sources.topic import read_batch
+
+    topic = Topic(path=_fresh(spark, "positions"))
+    flows.publish_stats(odd_stats, topic)
+    first_max = read_batch(spark, topic).agg(F.max("offset")).first()[0]
+    flows.publish_stats(odd_stats.repartition(3), topic)
+    messages = read_batch(spark, topic)
+    n = messages.count()
+    assert n == 2 * odd_stats.count()
+    assert messages.select("topic", "partition", "offset").distinct().count() == n
+    second = messages.filter(F.col("offset") > first_max).count()
+    assert second == odd_stats.count()
+    assert messages.filter(F.col("key").isNotNull()).count() == 0
