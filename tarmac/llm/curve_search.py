@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.vectors import best_rows, every, is_finite, matrix
+from tarmac.session import durable
 
 #: Bits per projected dimension; with eight dimensions a key has 48 bits.
 BITS, DIMENSIONS = 6, 8
@@ -145,9 +146,10 @@ def nearest(
     candidates = clean.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
     rows = candidates.select("vec_id", "vector", F.lit(False).alias("asks")).unionByName(clean.filter("asks"))
     tie = F.pmod(F.xxhash64("vec_id"), F.lit(1 << TIE_BITS))
-    keyed = rows.withColumn("keys", _keys_column(F.col("vector"), curves, seed)).select(
+    keys = rows.withColumn("keys", _keys_column(F.col("vector"), curves, seed)).select(
         "vec_id", "vector", "asks", length.alias("length"), F.posexplode("keys").alias("curve", "key"),
-    ).withColumn("key", F.col("key") * (1 << TIE_BITS) + tie).checkpoint()
+    )
+    keyed = durable(keys.withColumn("key", F.col("key") * (1 << TIE_BITS) + tie))
 
     count = keyed.filter("not asks and curve = 0").count()
     reach = 2  # windows on either side

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import durable
+
 
 def _with_smallest(pairs: DataFrame) -> DataFrame:
     """Pairs (u, v) with ``m``, the smallest of u and its partners."""
@@ -36,13 +38,13 @@ def components(edges: DataFrame) -> DataFrame:
     round ends in a checkpoint, so that a lost executor costs one round.
     Self-links and repeated links do no harm; no edges give no rows.
     """
-    current = edges.select("u", "v").filter("u <> v").distinct().checkpoint()
+    current = durable(edges.select("u", "v").filter("u <> v").distinct())
     before = None
     while True:
         state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
         before = state
-        current = _small_star(_large_star(current)).checkpoint()
+        current = durable(_small_star(_large_star(current)))
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return current.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)

@@ -31,7 +31,6 @@ SENTENCES = {
     "apache-name": "Licensed under the Apache License, Version 2.0.",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-comply": "you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at",
     "gpl3-name": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-share": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
     "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
@@ -56,7 +55,7 @@ SENTENCES = {
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("Apache-2.0", ["apache-grant", "apache-comply", "apache-copy"]),
+    ("Apache-2.0", ["apache-grant", "apache-comply"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("GPL-3.0-or-later", ["gpl-share", "gpl-warranty"]),
     ("MIT", ["mit-released"]),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.fingerprints import fingerprint_column
 from tarmac.llm.graph import components
+from tarmac.session import durable
 
 #: Largest bit distance that the grid covers: two steps in the nearer half.
 MAX_BITS = 4
@@ -65,7 +66,7 @@ def link_prints(prints: DataFrame, max_bits: int, cell_limit: int = 500) -> Data
     if max_bits % 2 or not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be even and at most {MAX_BITS}")
     grid = _grid(prints)
-    crowded = grid.groupBy("cell").count().filter(F.col("count") > cell_limit).select("cell").checkpoint()
+    crowded = durable(grid.groupBy("cell").count().filter(F.col("count") > cell_limit).select("cell"))
     members = grid.join(crowded, "cell", "left_anti")
     a, b = members.alias("a"), members.alias("b")
     close = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= max_bits
@@ -96,11 +97,11 @@ def near_copies(
     nothing there. Fingerprints are computed once and kept in the session's
     checkpoint folder.
     """
-    marked = docs.select(
-        F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), words).alias("print")
-    ).checkpoint()
+    marked = durable(
+        docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), words).alias("print"))
+    )
     prints = marked.groupBy("print").agg(F.min("id").alias("first"))
-    found = components(link_prints(prints.select("print"), max_bits, cell_limit)).checkpoint()
+    found = durable(components(link_prints(prints.select("print"), max_bits, cell_limit)))
     named = found.join(prints, found.node == prints.print).groupBy("root").agg(F.min("first").alias("component"))
     linked = found.join(named, "root").select(F.col("node").alias("print"), "component")
     classes = prints.join(linked, "print", "left").select("print", F.coalesce("component", "first").alias("component"))

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import durable
+
 #: Letters of other alphabets, digits and signs that are used for Latin letters.
 LOOKALIKES = {
     "а": "a", "в": "b", "е": "e", "і": "i", "ј": "j", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c",
@@ -215,7 +217,8 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
     """
     usable = labelled.filter("toxic in (0, 1) and text is not null").select("id", "text", F.col("toxic").cast("int"))
     share = sample_rows / max(sample_rows, usable.count())
-    picked = usable.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).drop("id").checkpoint()
+    in_sample = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    picked = durable(usable.filter(in_sample).drop("id"))
     toxic, clean = picked.filter("toxic = 1"), picked.filter("toxic = 0")
     n_toxic, n_clean = toxic.count(), clean.count()
     base = Lexicon()

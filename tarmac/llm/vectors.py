@@ -27,9 +27,12 @@ def at_least_best(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def best_rows(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best entries (query_id, vec_id, score) of each query; ties go to the smaller id."""
+    """The k best entries (query_id, vec_id, score) of each query; ties go to the smaller id, repeats count once."""
     order = np.lexsort((ids, -scores, queries))
     queries, ids, scores = queries[order], ids[order], scores[order]
+    repeats = (queries[1:] == queries[:-1]) & (ids[1:] == ids[:-1]) & (scores[1:] == scores[:-1])
+    once = np.r_[np.ones(min(1, len(queries)), dtype=bool), ~repeats]
+    queries, ids, scores = queries[once], ids[once], scores[once]
     starts = np.flatnonzero(np.r_[True, queries[1:] != queries[:-1]]) if len(queries) else np.empty(0, int)
     place = np.arange(len(queries)) - np.repeat(starts, np.diff(np.r_[starts, len(queries)]))
     keep = place < k

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import durable
+
 #: Bytes of an archive under one lowest node, and nodes under each higher one.
 LEAF_BYTES, FANOUT = 1 << 18, 16
 
@@ -51,13 +53,12 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     digest = F.coalesce(F.sha2("record", 256), F.lit("null"))
     none = F.lit(None).cast("string")
-    records = (
+    records = durable(
         left.select("archive", "offset", digest.alias("left"), none.alias("right"))
         .unionByName(right.select("archive", "offset", none.alias("left"), digest.alias("right")))
-        .checkpoint()
     )
     top = records.agg(F.max("offset")).first()[0] or 0
-    levels = [_level(records, LEAF_BYTES).checkpoint()]
+    levels = [durable(_level(records, LEAF_BYTES))]
     reach = LEAF_BYTES
     while reach <= top:
         levels.append(_level(levels[-1], FANOUT))
