@@ -63,8 +63,13 @@ def decode_messages(
         F.col(value).alias("_value"),
         (F.col(value).isNull() | (F.octet_length(F.col(value)) == 0)).alias("_empty"),
         F.try_variant_get(
-            F.try_parse_json(F.when(F.is_valid_utf8(text), text)), "$", "map<string,variant>"
-        ).alias("_body"),
+            F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",0]")))),
+            "$", "array<variant>",
+        ).alias("_values"),
+    ).select(
+        *keep, "_value", "_empty",
+        # the parser stops after one value, so text after an object shows only inside an array
+        F.when(F.size("_values") == 2, F.try_variant_get(F.get("_values", F.lit(0)), "$", "map<string,variant>")).alias("_body"),
     )
     keyed = parsed.select(
         *keep, "_value", "_empty", "_body",

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 
 def canonical_key(name: Column) -> Column:
-    """Column form of :func:`tarmac.schema.canonical_name` for JSON keys."""
-    collapsed = F.regexp_replace(F.lower(name), "[^a-z0-9]+", "_")
-    return F.btrim(collapsed, F.lit("_"))
+    """A JSON key in lower case, each run of other characters than letters and digits as one ``_``.
+
+    Unlike in column names, a leading or trailing ``_`` stays: such a key is
+    another key.
+    """
+    return F.regexp_replace(F.lower(name), "[^a-z0-9]+", "_")

@@ -39,15 +39,20 @@ def confusion_cells(
     prediction: str = "prediction",
 ) -> DataFrame:
     """Per group: scored rows, correct rows and the cells TN, FP, FN, TP."""
-    y, p = F.col(label), predicted_class(F.col(prediction))
-    return scored.groupBy(*group_cols).agg(
+    return scored.groupBy(*group_cols).agg(*cell_counts(F.col(label), F.col(prediction)))
+
+
+def cell_counts(y: Column, prediction: Column) -> list[Column]:
+    """The aggregates of ``confusion_cells`` for one label and one prediction column."""
+    p = predicted_class(prediction)
+    return [
         F.count(F.lit(1)).alias("scored_rows"),
         F.count_if(p == y).alias("correct_rows"),
         F.count_if((y == 0) & (p == 0)).alias("tn"),
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),
         F.count_if((y == 1) & (p == 1)).alias("tp"),
-    )
+    ]
 
 
 def _cells() -> tuple[Column, Column, Column, Column]:

@@ -187,7 +187,8 @@ def reconcile_feed_with_stats(stats: DataFrame, decoded: DataFrame) -> DataFrame
     )
     joined = export.join(feed, SNAPSHOT_KEY, "full_outer")
     same = (
-        F.col("_pair").eqNullSafe(F.col("_pair_max"))
+        F.col("_pair").isNotNull()
+        & F.col("_pair").eqNullSafe(F.col("_pair_max"))
         & F.col("_latest_pair").isNotNull()
         & F.col("_pair").getField("statistics_flights_total").eqNullSafe(
             F.col("_latest_pair").getField("statistics_flights_total")

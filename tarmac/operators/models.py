@@ -105,3 +105,12 @@ def fit_encoders(train: DataFrame, slots: Sequence[str] = VECTOR_SLOTS) -> Pipel
 def as_arrays(*vectors: str) -> list[Column]:
     """Vector columns as ``array<double>`` columns of the same names."""
     return [vector_to_array(v).alias(v) for v in vectors]
+
+
+def scored_as(model, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the model's prediction as column ``name``, so that several models can score in one pass."""
+    renamed = {model.predictionCol: name}
+    for extra in ("rawPredictionCol", "probabilityCol"):
+        if model.hasParam(extra):
+            renamed[model.getParam(extra)] = f"{name}_{extra}"
+    return model.transform(rows, renamed)

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import durable
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -42,11 +44,7 @@ def consecutive_index(df: DataFrame, order: Sequence[Column], name: str = "index
     materialised data, even when an executor is lost and tasks rerun.
     """
     mask = (1 << _LOCAL_BITS) - 1
-    numbered = (
-        df.orderBy(*order)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    numbered = durable(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_part", F.shiftright("_id", _LOCAL_BITS)).withColumn(
         "_pos", F.col("_id").bitwiseAND(F.lit(mask))
     )

@@ -105,12 +105,35 @@ class DelayAnalysis:
             out = part if out is None else out.unionByName(part)
         return out
 
-    def _classifier_cells(self) -> DataFrame:
-        out = None
-        for name in CLASSIFIERS:
-            cells = evaluation.confusion_cells(self.scored(name).withColumn("model", F.lit(name)), ["model"])
-            out = cells if out is None else out.unionByName(cells)
-        return out
+    @cached_property
+    def measures(self) -> DataFrame:
+        """One row with a struct of counts per model, from one pass over the test rows.
+
+        The aggregate has no group keys, so a model without a scored test row
+        has its zeros all the same. Its single row is kept on the driver.
+        """
+        return self._measured(MODEL_NAMES)
+
+    def _measured(self, names: Sequence[str]) -> DataFrame:
+        rows = self.encoded_test
+        for name in names:
+            rows = models.scored_as(self.model(name), rows, name)
+        y, target = F.col("is_delayed"), F.col("delay_minutes_target")
+        found = []
+        for name in names:
+            if name in CLASSIFIERS:
+                found.append(F.struct(*evaluation.cell_counts(y, F.col(name))).alias(name))
+            else:
+                error = target - F.col(name)
+                scored, root = F.count(error).alias("scored_rows"), F.sqrt(F.avg(error * error)).alias("rmse")
+                found.append(F.struct(scored, root).alias(name))
+        measured = rows.agg(*found)
+        return measured.sparkSession.createDataFrame(measured.collect(), measured.schema)
+
+    def _classifier_cells(self, names: Sequence[str] = CLASSIFIERS, measures: DataFrame | None = None) -> DataFrame:
+        rows = [F.struct(F.lit(name).alias("model"), F.col(name).alias("cells")) for name in names]
+        found = self.measures if measures is None else measures
+        return found.select(F.inline(F.array(*rows))).select("model", "cells.*")
 
     def confusion_matrices(self) -> DataFrame:
         return evaluation.confusion_matrix(self._classifier_cells(), ["model"], with_rows=True)
@@ -118,20 +141,37 @@ class DelayAnalysis:
     def classification_reports(self) -> DataFrame:
         return evaluation.classification_report(self._classifier_cells(), ["model"])
 
+    def write_reports(self, names: Sequence[str] | None = None) -> str:
+        """Writes the test reports of the named models (default: all); returns their folder.
+
+        ``confusion_matrices`` and ``classification_reports`` hold the
+        classifiers, ``rmse`` the regressor.
+        """
+        place = f"{self.model_dir}/reports"
+        measures = self.measures if names is None else self._measured(names)
+        names = names or MODEL_NAMES
+        classifiers = [name for name in names if name in CLASSIFIERS]
+        if classifiers:
+            cells = self._classifier_cells(classifiers, measures)
+            evaluation.confusion_matrix(cells, ["model"], with_rows=True).write.parquet(f"{place}/confusion_matrices")
+            evaluation.classification_report(cells, ["model"]).write.parquet(f"{place}/classification_reports")
+        for name in set(names) - set(classifiers):
+            measures.select(F.lit(name).alias("model"), f"{name}.*").write.parquet(f"{place}/rmse")
+        return place
+
     def summary(self) -> DataFrame:
         """Per model: test rows, scored rows, accuracy (classifiers), rmse (regressor)."""
-        test_rows = self.test.count()
-        cells = self._classifier_cells().select(
-            "model", "scored_rows", evaluation.accuracy_column().alias("accuracy"),
-            F.lit(None).cast("double").alias("rmse"),
+        test_rows = F.lit(self.test.count()).cast("bigint").alias("test_rows")
+        none = F.lit(None).cast("double")
+        classifiers = self._classifier_cells().select(
+            "model", test_rows, "scored_rows", evaluation.accuracy_column().alias("accuracy"), none.alias("rmse")
         )
-        reg = evaluation.rmse(
-            self.scored("decision_tree_regression").withColumn("model", F.lit("decision_tree_regression")),
-            ["model"], "delay_minutes_target",
-        ).select("model", "scored_rows", F.lit(None).cast("double").alias("accuracy"), "rmse")
-        per_model = cells.unionByName(reg)
-        return per_model.select(
-            "model", F.lit(test_rows).cast("bigint").alias("test_rows"), "scored_rows", "accuracy", "rmse"
+        regressor = "decision_tree_regression"
+        return classifiers.unionByName(
+            self.measures.select(
+                F.lit(regressor).alias("model"), test_rows, f"{regressor}.scored_rows", none.alias("accuracy"),
+                f"{regressor}.rmse",
+            )
         )
 
     def scaled_vectors(self) -> DataFrame:

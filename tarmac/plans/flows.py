@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tarmac.functions.messages import encode_json
 from tarmac.plans.analysis import DelayAnalysis
 from tarmac.schema import ANALYSIS_COLUMNS, HEADER_OF, canonical_names, declared_type
-from tarmac.sources.store import Store
+from tarmac.sources.store import Store, read_store
 from tarmac.sources.topic import Topic, publish, read_batch
 from tarmac.streaming.ingest import ingest_analysis_fields
 
@@ -86,16 +86,14 @@ def publish_round_trip_check(spark: SparkSession, stats: DataFrame, work: str) -
     return spark.createDataFrame([(published, int(counts["ingested_rows"]), mismatched)], schema)
 
 
-def end_to_end(spark: SparkSession, stats: DataFrame, work: str) -> DataFrame:
+def end_to_end(spark: SparkSession, stats: DataFrame, topic: Topic, store: Store, checkpoint: str) -> DataFrame:
     """Publish the statistics, ingest the topic into the store, read the stored
-    records back and run the delay analysis on them; returns its summary."""
-    topic = Topic(path=f"{work}/topic")
+    records back and run the delay analysis on them; returns its summary.
+
+    Topic and store may be Kafka and MongoDB or folders of files.
+    """
     publish_stats(stats, topic)
-    store = Store(path=f"{work}/store")
-    ingest_analysis_fields(spark, topic, store, f"{work}/checkpoint")
-    stored = spark.read.parquet(store.path).filter(~F.col("corrupt"))
-    analysis = DelayAnalysis(stored)
-    try:
+    ingest_analysis_fields(spark, topic, store, checkpoint)
+    stored = read_store(spark, store).filter(~F.col("corrupt"))
+    with DelayAnalysis(stored) as analysis:
         return analysis.summary()
-    finally:
-        analysis.close()

@@ -10,7 +10,7 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import encoding, evaluation, feed, features, splitting
@@ -18,11 +18,15 @@ from tarmac.plans.analysis import DelayAnalysis, analysis_without_leak
 from tarmac.plans import flows
 from tarmac.session import run_dir
 from tarmac.sources.store import PartitionVersions, Store, VersionedTable
-from tarmac.sources.tables import FEED_TABLE, SCORES_TABLE, STATS_TABLE, STORE_TABLE, read_table
+from tarmac.sources.tables import FEED_TABLE, SCORES_TABLE, STATS_TABLE, STORE_TABLE, read_table, table_path
 from tarmac.sources.topic import Topic
 from tarmac.streaming import ingest, scoring
 
 
+#: Files of a file-backed topic that one micro-batch takes.
+TOPIC_FILES = 64
+
+
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STATS_TABLE)
 
@@ -32,22 +36,21 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    # decoding is the heaviest per-row work, so a feed stored as few files is spread
-    return read_table(spark, data_dir, FEED_TABLE, spread_rows=True)
+    return read_table(spark, data_dir, FEED_TABLE)
 
 
-def feed_topic(data_dir: str, spark: SparkSession | None = None) -> Topic:
+def feed_topic(spark: SparkSession, data_dir: str, partitions: int | None = None) -> Topic:
     """The feed table as a file-backed topic that streams can subscribe to.
 
-    With a session, a feed stored as fewer files than a quarter of the
-    session's parallelism is spread over that many tasks per micro-batch.
+    Streams read folders. A table stored as a folder is one; a table stored as
+    a single file is read through the folder it lies in, narrowed to its name.
+    ``partitions`` deals every micro-batch out to that many tasks.
     """
-    topic = Topic(path=data_dir, file_glob=f"{FEED_TABLE}.parquet")
-    if spark is None:
-        return topic
-    width = spark.sparkContext.defaultParallelism
-    files = len(read_table(spark, data_dir, FEED_TABLE).inputFiles())
-    return Topic(path=topic.path, file_glob=topic.file_glob, spread_to=width if files * 4 < width else None)
+    name = f"{FEED_TABLE}.parquet"
+    as_file = spark.read.format("binaryFile").option("pathGlobFilter", name).load(data_dir).select("path")
+    if as_file.isEmpty():
+        return Topic(path=table_path(data_dir, FEED_TABLE), spread_to=partitions)
+    return Topic(path=data_dir, file_glob=name, spread_to=partitions)
 
 
 # ---- logged model scores ------------------------------------------------
@@ -103,8 +106,10 @@ def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    observation = Observation("clean_feature_rows")
-    return features.clean_feature_rows(features.delay_features(_stats(spark, data_dir)), observation)
+    """The complete feature rows; how many were kept and dropped is written beside them, in ``counts``."""
+    counts = features.cleaning_counts(features.delay_features(_stats(spark, data_dir)))
+    counts.write.parquet(f"{run_dir(spark, 'clean-rows')}/counts")
+    return features.clean_feature_rows(features.delay_features(_stats(spark, data_dir)))
 
 
 def delayed_airport_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,33 +166,37 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _analysis(spark: SparkSession, data_dir: str, **kwargs) -> DelayAnalysis:
-    # model fitting iterates over the training rows, so they are spread too
-    return DelayAnalysis(read_table(spark, data_dir, STATS_TABLE, spread_rows=True), **kwargs)
+    """Models on the exported statistics; only the delay analysis itself asks for a minimum of rows."""
+    return DelayAnalysis(_stats(spark, data_dir), **{"check_gate": False} | kwargs)
 
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analysis(spark, data_dir, check_gate=False).scaled_vectors()
+    return _analysis(spark, data_dir).scaled_vectors()
 
 
 def scaler_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _analysis(spark, data_dir, check_gate=False).scaler_statistics()
+    return _analysis(spark, data_dir).scaler_statistics()
 
 
 # Results below are built while the analysis is open: the models they need
-# are fitted then, and the cached training rows are released on exit.
+# are fitted then, and the cached training rows are released on exit. Reports on
+# the test rows are written beside the models, in ``<model_dir>/reports``.
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     with _analysis(spark, data_dir) as a:
+        a.write_reports(["logistic_regression"])
         return a.scored_test("logistic_regression")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     with _analysis(spark, data_dir) as a:
+        a.write_reports(["random_forest"])
         return a.scored_test("random_forest")
 
 
 def train_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     with _analysis(spark, data_dir) as a:
+        a.write_reports(["decision_tree_regression"])
         return a.scored_test("decision_tree_regression")
 
 
@@ -197,21 +206,22 @@ def score_all_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_without_leaking_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis_without_leak(read_table(spark, data_dir, STATS_TABLE, spread_rows=True))
+    return analysis_without_leak(_stats(spark, data_dir), check_gate=False)
 
 
 def delay_model_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    with _analysis(spark, data_dir) as a:
+    with _analysis(spark, data_dir, check_gate=True) as a:
+        a.write_reports()
         return a.summary()
 
 
 def analysis_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    with _analysis(spark, data_dir) as a:
+    with _analysis(spark, data_dir, check_gate=True) as a:
         return a.confusion_matrices()
 
 
 def analysis_classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    with _analysis(spark, data_dir) as a:
+    with _analysis(spark, data_dir, check_gate=True) as a:
         return a.classification_reports()
 
 
@@ -250,9 +260,12 @@ def reconcile_feed_with_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_store_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = feed.upsert_store(read_table(spark, data_dir, STORE_TABLE), latest_feed_snapshot(spark, data_dir))
-    table = VersionedTable(run_dir(spark, "document-store"))
-    version = table.write(merged)
+    snapshot = latest_feed_snapshot(spark, data_dir).persist()  # used twice, decoded once
+    try:
+        table = VersionedTable(run_dir(spark, "document-store"))
+        version = table.write(feed.upsert_store(read_table(spark, data_dir, STORE_TABLE), snapshot))
+    finally:
+        snapshot.unpersist()
     return table.read(spark, version)
 
 
@@ -271,21 +284,21 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_topic_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "ingest")
     store = Store(path=f"{work}/store")
-    ingest.ingest_stream_fields(spark, feed_topic(data_dir, spark), store, f"{work}/checkpoint")
+    ingest.ingest_stream_fields(spark, feed_topic(spark, data_dir), store, f"{work}/checkpoint", TOPIC_FILES)
     return spark.read.parquet(store.path)
 
 
 def ingest_all_analysis_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "ingest-analysis")
     store = Store(path=f"{work}/store")
-    ingest.ingest_analysis_fields(spark, feed_topic(data_dir, spark), store, f"{work}/checkpoint")
+    ingest.ingest_analysis_fields(spark, feed_topic(spark, data_dir), store, f"{work}/checkpoint", TOPIC_FILES)
     return spark.read.parquet(store.path)
 
 
 def stream_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "stream-features")
     table = Store(path=f"{work}/features")
-    ingest.stream_delay_features(spark, feed_topic(data_dir, spark), table, f"{work}/checkpoint")
+    ingest.stream_delay_features(spark, feed_topic(spark, data_dir), table, f"{work}/checkpoint", TOPIC_FILES)
     return spark.read.parquet(table.path)
 
 
@@ -293,14 +306,14 @@ def stream_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFr
     work = run_dir(spark, "stream-quarantine")
     good = ingest.BatchFolders(f"{work}/store")
     bad = ingest.BatchFolders(f"{work}/quarantine")
-    ingest.stream_with_quarantine(spark, feed_topic(data_dir, spark), good, bad, f"{work}/checkpoint")
+    ingest.stream_with_quarantine(spark, feed_topic(spark, data_dir), good, bad, f"{work}/checkpoint", TOPIC_FILES)
     return bad.read(spark)
 
 
 def stream_upsert_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "stream-upsert")
     target = PartitionVersions(f"{work}/latest", "month")
-    ingest.stream_upsert_latest(spark, feed_topic(data_dir, spark), target, f"{work}/checkpoint")
+    ingest.stream_upsert_latest(spark, feed_topic(spark, data_dir), target, f"{work}/checkpoint", TOPIC_FILES)
     return target.read(spark)
 
 
@@ -309,7 +322,7 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         encoders, classifier = analysis.encoders, analysis.model("logistic_regression")
     work = run_dir(spark, "stream-score")
     table = Store(path=f"{work}/scores")
-    scoring.stream_score(spark, feed_topic(data_dir, spark), encoders, classifier, table, f"{work}/checkpoint")
+    scoring.stream_score(spark, feed_topic(spark, data_dir), encoders, classifier, table, f"{work}/checkpoint")
     return spark.read.parquet(table.path)
 
 
@@ -332,4 +345,6 @@ def publish_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_delay_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flows.end_to_end(spark, _stats(spark, data_dir), run_dir(spark, "end-to-end"))
+    work = run_dir(spark, "end-to-end")
+    topic, store = Topic(path=f"{work}/topic"), Store(path=f"{work}/store")
+    return flows.end_to_end(spark, _stats(spark, data_dir), topic, store, f"{work}/checkpoint")

@@ -13,13 +13,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
     sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base.rstrip("/")
     if not sc.master.startswith("local"):
@@ -34,3 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tarmac/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that lost executors cost no earlier work."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

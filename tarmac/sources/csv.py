@@ -39,7 +39,9 @@ def read_stats_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
 
     ``multi_line`` allows quoted line breaks inside fields; it reads each file
     in one task, so large exports should be split into many files (or read
-    with ``multi_line=False`` when fields hold no line breaks).
+    with ``multi_line=False`` when fields hold no line breaks). All files of a
+    folder must have their columns in one order; a file that differs fails the
+    read, where its values would otherwise change places.
     """
     options = dict(_READ_OPTIONS, multiLine=str(multi_line).lower())
     headers = spark.read.options(**options).csv(path).columns
@@ -47,7 +49,7 @@ def read_stats_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
     schema = T.StructType(
         [T.StructField(h, declared_type(n), True) for h, n in zip(headers, names)]
     )
-    df = spark.read.options(**options).schema(schema).option("enforceSchema", "true").csv(path)
+    df = spark.read.options(**options).schema(schema).option("enforceSchema", "false").csv(path)
     return df.toDF(*names)
 
 

@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -130,64 +130,66 @@ class VersionedTable:
         return version
 
 
-
-
 @dataclass(frozen=True)
 class PartitionVersions:
     """A table whose partitions are replaced independently, one version at a time.
 
-    Version ``v`` is written under ``root/v=<v>/`` partitioned by
-    ``partition``; it holds only the partitions it replaced. The current
-    table takes, for every partition value, the files of the highest
-    version that wrote it, so an update touching a few partitions rewrites
-    only those. Rewriting a version replaces it, which makes retries
-    idempotent. Finding the current files lists file names only.
+    Version ``v`` holds the partitions it replaced, under
+    ``root/data/v=<v>/<partition>=<value>``, and a small list of where the
+    current rows of every partition are, under ``root/current/v=<v>``. A reader
+    takes one such list and the folders it names; older files are never listed.
+    Versions are numbered 0, 1, 2, ... without gaps. Writing a version again
+    replaces it, which makes retries idempotent.
+
+    Partition values must be few and plain: letters, digits and ``-``.
     """
 
     root: str
     partition: str
 
-    def _pattern(self) -> re.Pattern:
-        return re.compile(rf"^(.*/v=(\d+)/{re.escape(self.partition)}=([^/]+))/[^/]+$")
+    def _list(self, version: int) -> str:
+        return f"{self.root.rstrip('/')}/current/v={version}"
 
-    def _current(self, spark: SparkSession, before: int | None = None) -> dict[str, tuple[int, str]]:
+    def _where(self, spark: SparkSession, version: int | None) -> dict[str, int]:
+        """Partition value -> version that holds its current rows."""
+        if version is not None and version < 0:
+            return {}
         try:
-            files = spark.read.parquet(self.root).inputFiles()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            if version is None:
+                lists = spark.read.parquet(f"{self.root.rstrip('/')}/current")
+                rows = lists.filter(F.col("v") == lists.agg(F.max("v")).first()[0])
+            else:
+                rows = spark.read.parquet(self._list(version))
+            return {row["value"]: row["version"] for row in rows.collect()}
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return {}
             raise
-        best: dict[str, tuple[int, str]] = {}
-        pattern = self._pattern()
-        for f in files:
-            m = pattern.match(f)
-            if not m:
-                continue
-            # file names come back as URIs, escaping the already escaped partition value
-            version, value, folder = int(m.group(2)), unquote(unquote(m.group(3))), unquote(m.group(1))
-            if before is not None and version >= before:
-                continue
-            if value not in best or version > best[value][0]:
-                best[value] = (version, folder)
-        return best
 
     def read(
         self, spark: SparkSession, before: int | None = None, values: list[str] | None = None
     ) -> DataFrame | None:
-        """Current rows (of versions below ``before``, of partitions in ``values``)."""
-        current = self._current(spark, before)
-        folders = [folder for value, (_, folder) in current.items() if values is None or value in values]
-        if not folders:
-            return None
-        return spark.read.parquet(*folders)
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` (holding the ``partition`` column) as ``version``.
-
-        Rows are clustered by partition value first, so each partition is
-        written as one file rather than one per task.
+        """Current rows (as of the version before ``before``, of partitions in ``values``)."""
+        where = self._where(spark, None if before is None else before - 1)
+        folders = [
+            f"{self.root.rstrip('/')}/data/v={version}/{self.partition}={value}"
+            for value, version in where.items()
+            if values is None or value in values
+        ]
+        return spark.read.parquet(*folders) if folders else None
+
+    def write(self, df: DataFrame, version: int, values: list[str]) -> None:
+        """Write ``df``, which holds the partitions ``values``, as ``version``.
+
+        Rows are brought together by partition, and adaptive execution splits a
+        partition that is large.
         """
-        clustered = df.repartition(F.col(self.partition))
-        clustered.write.mode("overwrite").partitionBy(self.partition).parquet(
-            f"{self.root.rstrip('/')}/v={version}"
-        )
+        spark = df.sparkSession
+        if values:
+            together = df.hint("rebalance", self.partition)
+            together.write.mode("overwrite").partitionBy(self.partition).parquet(
+                f"{self.root.rstrip('/')}/data/v={version}"
+            )
+        where = self._where(spark, version - 1) | {value: version for value in values}
+        listed = spark.createDataFrame(list(where.items()), "value string, version long")
+        listed.coalesce(1).write.mode("overwrite").parquet(self._list(version))

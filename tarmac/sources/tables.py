@@ -14,31 +14,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` redistributed over ``min_partitions`` tasks (default: the
-    session's default parallelism) when it is read from only a few files.
-
-    Spark splits a file by byte ranges, but a Parquet row group is read by
-    one task only, so a table written as one large row group scans in a
-    single busy task whatever the split count says, which would leave
-    per-row work such as message decoding on one core. Inputs of fewer files
-    than a quarter of the target are therefore redistributed round-robin;
-    a table stored as many files, as large tables are, is returned unchanged,
-    without a shuffle. An input with many splits is recognised from its split
-    count alone; only smaller inputs have their file names listed.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= 16 * target:
-        return df
-    if len(df.inputFiles()) * 4 >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``, a file or a folder of files.
 
-    ``spread_rows`` applies :func:`spread`, for jobs with heavy per-row work.
+    ``partitions`` deals the rows out to that many tasks, at the price of a
+    shuffle. It helps heavy per-row work on a table written as one large row
+    group, which a single task reads otherwise.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if spread_rows else df
+    return df.repartition(partitions) if partitions else df

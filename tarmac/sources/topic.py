@@ -39,6 +39,7 @@ class Topic:
     brokers: str | None = None
     file_glob: str | None = None
     spread_to: int | None = None
+    max_messages: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -48,6 +49,8 @@ class Topic:
         options = {"kafka.bootstrap.servers": self.brokers or "", "subscribe": self.name}
         if self.spread_to:
             options["minPartitions"] = str(self.spread_to)
+        if self.max_messages:
+            options["maxOffsetsPerTrigger"] = str(self.max_messages)
         return options
 
 
@@ -59,7 +62,11 @@ def _file_reader(reader, topic: Topic):
 
 
 def read_stream(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as an unbounded stream of messages, earliest first."""
+    """The topic as an unbounded stream of messages, earliest first.
+
+    ``max_files_per_trigger`` bounds a micro-batch of a file-backed topic, and
+    ``Topic.max_messages`` one of a Kafka topic; all messages are still read.
+    """
     if topic.is_kafka:
         return (
             spark.readStream.format("kafka")

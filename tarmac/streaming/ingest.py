@@ -5,6 +5,8 @@ state, no shuffle) and appends to its own sink under its own checkpoint. A
 job processes what is available when it starts and then stops; run again
 with the same checkpoint it takes only messages that arrived since the last
 committed batch, so nothing is lost or stored twice across restarts.
+A first run takes a whole topic; ``max_files_per_trigger`` cuts that into
+micro-batches of bounded size.
 Messages the producer redelivered at new offsets are new messages and are
 stored again (at-least-once delivery upstream).
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.features import delay_features
@@ -24,27 +26,34 @@ from tarmac.operators.feed import (
     decode_stream_fields,
     latest_snapshot,
     merge_snapshots,
+    month_end,
 )
 from tarmac.schema import ANALYSIS_FIELDS
 from tarmac.sources.store import PartitionVersions, Store, append_stream, run_to_end
 from tarmac.sources.topic import Topic, read_stream
 
 
-def ingest_stream_fields(spark: SparkSession, topic: Topic, store: Store, checkpoint: str) -> None:
+def ingest_stream_fields(
+    spark: SparkSession, topic: Topic, store: Store, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
     """Append one record of the six stream fields per message to ``store``."""
-    records = decode_stream_fields(read_stream(spark, topic))
+    records = decode_stream_fields(read_stream(spark, topic, max_files_per_trigger))
     run_to_end(append_stream(records, store, checkpoint))
 
 
-def ingest_analysis_fields(spark: SparkSession, topic: Topic, store: Store, checkpoint: str) -> None:
+def ingest_analysis_fields(
+    spark: SparkSession, topic: Topic, store: Store, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
     """Append position, the ten analysis fields and a corrupt flag per message."""
-    rows = decode_analysis_fields(read_stream(spark, topic))
+    rows = decode_analysis_fields(read_stream(spark, topic, max_files_per_trigger))
     run_to_end(append_stream(rows, store, checkpoint))
 
 
-def stream_delay_features(spark: SparkSession, topic: Topic, table: Store, checkpoint: str) -> None:
+def stream_delay_features(
+    spark: SparkSession, topic: Topic, table: Store, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
     """Append delay features for every decodable message, keyed by position."""
-    decoded = decode_analysis_fields(read_stream(spark, topic)).filter(~F.col("corrupt"))
+    decoded = decode_analysis_fields(read_stream(spark, topic, max_files_per_trigger)).filter(~F.col("corrupt"))
     rows = delay_features(decoded, keep=("partition", "offset"))
     run_to_end(append_stream(rows, table, checkpoint))
 
@@ -67,14 +76,15 @@ class BatchFolders:
 
 
 def stream_with_quarantine(
-    spark: SparkSession, topic: Topic, good: BatchFolders, quarantine: BatchFolders, checkpoint: str
+    spark: SparkSession, topic: Topic, good: BatchFolders, quarantine: BatchFolders, checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Route each micro-batch: decodable records to ``good``, bad messages with
     their position, body and reason to ``quarantine``, in the same run.
 
     The batch is decoded once and persisted for its two writes.
     """
-    decoded = decode_messages(read_stream(spark, topic), ANALYSIS_FIELDS, keep=POSITION, with_corrupt=False)
+    decoded = decode_messages(read_stream(spark, topic, max_files_per_trigger), ANALYSIS_FIELDS, keep=POSITION, with_corrupt=False)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -94,31 +104,43 @@ def stream_with_quarantine(
     run_to_end(query)
 
 
-def stream_upsert_latest(spark: SparkSession, topic: Topic, target: PartitionVersions, checkpoint: str) -> None:
+def month_partition(label: Column) -> Column:
+    """``YYYY-MM`` of a month label, and ``other`` for any text that is none.
+
+    Labels are free text of any length; months make few partitions with plain names.
+    """
+    month = F.date_format(month_end(label) - F.expr("interval 1 day"), "yyyy-MM")
+    return F.coalesce(month, F.lit("other"))
+
+
+def stream_upsert_latest(
+    spark: SparkSession,
+    topic: Topic,
+    target: PartitionVersions,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
     """Keep ``target`` holding the latest snapshot per airport and month.
 
-    ``target`` is partitioned by month label (its ``partition`` column is a
-    copy of ``time_label``). Each micro-batch is reduced to its own latest
-    row per key, merged with the current rows of only the months it touches
-    by (timestamp, partition, offset), and written as the version numbered
-    by the batch id. A stream mostly carries the current month, so a batch
-    rewrites a few month partitions rather than the table. A retried batch
-    reads the versions before it and rewrites its own, so retries are
-    idempotent, and a late message with an older timestamp never overwrites
-    a newer row.
+    ``target`` is partitioned by ``month_partition`` of the label. Each
+    micro-batch is reduced to its own latest row per key, merged with the
+    current rows of only the months it touches by (timestamp, partition,
+    offset), and written as the version numbered by the batch id. A stream
+    mostly carries the current month, so a batch rewrites a few month
+    partitions rather than the table. A retried batch reads the version before
+    it and rewrites its own, so retries are idempotent, and a late message with
+    an older timestamp never overwrites a newer row.
     """
-    decoded = decode_analysis_fields(read_stream(spark, topic))
+    decoded = decode_analysis_fields(read_stream(spark, topic, max_files_per_trigger))
     part = target.partition
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_snapshot(batch).persist()
         try:
-            months = [r[0] for r in incoming.select("time_label").distinct().collect()]
-            if not months:
-                return
-            previous = target.read(batch.sparkSession, before=batch_id, values=months)
+            months = [r[0] for r in incoming.select(month_partition(F.col("time_label"))).distinct().collect()]
+            previous = target.read(batch.sparkSession, before=batch_id, values=months) if months else None
             merged = incoming if previous is None else merge_snapshots(previous, incoming)
-            target.write(merged.withColumn(part, F.col("time_label")), batch_id)
+            target.write(merged.withColumn(part, month_partition(F.col("time_label"))), batch_id, months)
         finally:
             incoming.unpersist()
 

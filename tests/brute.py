@@ -10,7 +10,7 @@ INT_RANGE = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
 
 def canon(name: str) -> str:
-    return _NON_ALNUM.sub("_", name.lower()).strip("_")
+    return _NON_ALNUM.sub("_", name.lower())
 
 
 def decode(value: bytes | None, fields):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import feed
 from tarmac.plans import jobs
-from tarmac.schema import ANALYSIS_FIELDS, STREAM_COLUMNS
+from tarmac.schema import ANALYSIS_FIELDS, STREAM_COLUMNS, TOPIC_SCHEMA
 from tarmac.session import shared_dir
 from tarmac.sources.store import PartitionVersions, Store
 from tarmac.sources.tables import read_table
@@ -189,7 +189,7 @@ def test_stream_scores_equal_batch_scores(spark, data_root):
         encoders, lr = a.encoders, a.model("logistic_regression")
     work = _fresh(spark, "score")
     table = Store(path=f"{work}/scores")
-    stream_score(spark, jobs.feed_topic(data_dir), encoders, lr, table, f"{work}/checkpoint")
+    stream_score(spark, jobs.feed_topic(spark, data_dir), encoders, lr, table, f"{work}/checkpoint")
     streamed = spark.read.parquet(table.path)
     decoded = feed.decode_analysis_fields(read_table(spark, data_dir, "feed_messages")).filter(~F.col("corrupt"))
     rows = clean_feature_rows(delay_features(decoded, keep=("partition", "offset")))
@@ -227,4 +227,68 @@ def test_a_failing_stream_fails_the_run(spark, data_root):
     store = Store(uri="mongodb://localhost:27017/airtraffic.flight_history_live")
     work = _fresh(spark, "failing")
     with pytest.raises(StreamingQueryException):
-        ingest.ingest_stream_fields(spark, jobs.feed_topic(f"{data_root}/sf0.001"), store, f"{work}/checkpoint")
+        ingest.ingest_stream_fields(spark, jobs.feed_topic(spark, f"{data_root}/sf0.001"), store, f"{work}/checkpoint")
+
+
+def _message(offset, code, label, total, when):
+    import datetime as dt
+    import json
+
+    # made-up statistics for the test
+    body = {"airport_code": code, "time_label": label, "statistics_flights_total": total}
+    return ("flight_live_data", 0, offset, dt.datetime(2024, 1, when), 0, None, json.dumps(body).encode())
+
+
+def test_upsert_keeps_rows_with_empty_and_very_long_labels(spark):
+    work = _fresh(spark, "labels")
+    topic = Topic(path=f"{work}/topic")
+    target = PartitionVersions(f"{work}/latest", "month")
+    long_label = "x" * 3000
+    batches = [
+        [_message(0, "AAAA", "", 1, 1), _message(1, "AAAA", long_label, 2, 1), _message(2, "AAAA", "2024/01", 3, 2)],
+        [_message(3, "BBBB", "", 4, 1), _message(4, "AAAA", "2024/01", 9, 1)],
+        [_message(5, "CCCC", long_label, 5, 1), _message(6, "CCCC", "2024-1", 6, 1)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.mode("append").parquet(topic.path)
+        ingest.stream_upsert_latest(spark, topic, target, f"{work}/checkpoint")
+    got = {(r["airport_code"], r["time_label"]): r["statistics_flights_total"] for r in target.read(spark).collect()}
+    assert got == {
+        ("AAAA", ""): 1, ("AAAA", long_label): 2, ("AAAA", "2024/01"): 3,
+        ("BBBB", ""): 4, ("CCCC", long_label): 5, ("CCCC", "2024-1"): 6,
+    }
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["ingest_topic_to_store", "ingest_all_analysis_fields", "stream_delay_features", "stream_quarantine_bad_messages",
+     "stream_upsert_latest_snapshot", "stream_score_feed"],
+)
+def test_streams_read_a_feed_stored_as_a_folder(spark, data_root, job):
+    single = f"{data_root}/sf0.001"
+    folder = _fresh(spark, "folder")
+    read_table(spark, single, "feed_messages").repartition(4).write.parquet(f"{folder}/feed_messages.parquet")
+    read_table(spark, single, "airport_monthly_stats").coalesce(1).write.parquet(f"{folder}/airport_monthly_stats.parquet")
+    one, many = getattr(jobs, job)(spark, single), getattr(jobs, job)(spark, folder)
+    assert one.count() == many.count() > 0
+    if job != "stream_score_feed":  # models of two runs may differ in the last digits
+        assert one.exceptAll(many.select(*one.columns)).isEmpty()
+
+
+def test_a_topic_drains_in_several_batches_without_loss(spark, data_root):
+    messages = read_table(spark, f"{data_root}/odd", "feed_messages")
+    work = _fresh(spark, "batches")
+    topic, good, bad = Topic(path=f"{work}/topic"), ingest.BatchFolders(f"{work}/good"), ingest.BatchFolders(f"{work}/bad")
+    messages.repartition(5).write.parquet(topic.path)
+    ingest.stream_with_quarantine(spark, topic, good, bad, f"{work}/checkpoint", max_files_per_trigger=2)
+    assert spark.read.parquet(good.root).select("batch_id").distinct().count() == 3
+    assert good.read(spark).count() + bad.read(spark).count() == messages.count()
+
+
+def test_a_key_only_in_the_feed_never_matches(spark):
+    feed_only = spark.createDataFrame([_message(0, "AAAA", "2024/01", None, 1)], TOPIC_SCHEMA)
+    stats = spark.createDataFrame(
+        [], "airport_code string, time_label string, statistics_flights_total long, statistics_minutes_delayed_total long"
+    )
+    row = feed.reconcile_feed_with_stats(stats, feed.decode_analysis_fields(feed_only)).first()
+    assert (row["stats_rows"], row["feed_rows"], row["matches"]) == (0, 1, False)

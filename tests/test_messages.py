@@ -57,6 +57,10 @@ def test_stream_fields_use_32_bit_totals(spark):
         ('{"a_b":12.0,"c_d":"x"}', None, "x", "bad_type"),
         ('{"a_b":3000000000,"c_d":"x"}', None, "x", "bad_type"),
         ('{"a_b":null,"c_d":"x\\u00f8"}', None, "xø", None),
+        ('{"_a_b_":1,"c_d":"x"}', None, "x", None),
+        ('{"a_b":1} trash', None, None, "not_json"),
+        ('{"a_b":1}{"a_b":2}', None, None, "not_json"),
+        ('{"a_b":1},{"a_b":2}', None, None, "not_json"),
         ("not json", None, None, "not_json"),
         ("[1]", None, None, "not_json"),
         ("", None, None, "empty"),
@@ -79,4 +83,4 @@ def test_invalid_utf8_is_not_json(spark):
 def test_filters_do_not_reach_into_decoding(spark, data_root):
     messages = read_table(spark, f"{data_root}/sf0.01", "feed_messages")
     plan = feed.bad_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parse_json") <= 1
+    assert plan.count("parseJson") == 1

@@ -153,3 +153,41 @@ def test_analysis_refuses_the_smallest_tables(spark, data_root):
     assert gate["raw_rows"] < 1000 and gate["passed"] is False
     with pytest.raises(TooLittleData):
         jobs.delay_model_analysis(spark, data_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["train_logistic_regression", "train_random_forest", "train_regression_tree", "score_all_clean_rows",
+     "train_without_leaking_feature"],
+)
+def test_single_models_run_on_small_tables(spark, data_root, job):
+    from tarmac.plans import jobs
+
+    assert not getattr(jobs, job)(spark, f"{data_root}/sf0.001").isEmpty()
+
+
+def test_every_model_has_its_rows_without_any_scored_row(spark, data_root):
+    from tarmac.plans.analysis import DelayAnalysis
+    from tarmac.sources.tables import read_table
+
+    with DelayAnalysis(read_table(spark, f"{data_root}/sf0.01", "airport_monthly_stats")) as a:
+        a.encoded_test = a.encoded_test.filter("false")
+        assert a.confusion_matrices().count() == 4
+        assert a.classification_reports().count() == 10
+        assert {r["model"]: r["scored_rows"] for r in a.summary().collect()} == {
+            "logistic_regression": 0, "random_forest": 0, "decision_tree_regression": 0,
+        }
+        reports = a.write_reports()
+    assert spark.read.parquet(f"{reports}/confusion_matrices").count() == 4
+    assert spark.read.parquet(f"{reports}/rmse").count() == 1
+
+
+def test_end_to_end_flow_equals_the_direct_analysis(spark, data_root):
+    from tarmac.plans import jobs
+
+    data_dir = f"{data_root}/sf0.01"
+    flow = {r["model"]: r for r in jobs.end_to_end_delay_flow(spark, data_dir).collect()}
+    direct = {r["model"]: r for r in jobs.delay_model_analysis(spark, data_dir).collect()}
+    assert set(flow) == set(direct)
+    for name, row in flow.items():
+        assert (row["test_rows"], row["scored_rows"]) == (direct[name]["test_rows"], direct[name]["scored_rows"])

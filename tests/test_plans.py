@@ -46,20 +46,6 @@ def test_latest_snapshot_has_map_side_partial_aggregate(spark, data_root):
     assert "partial_max" in plan
 
 
-def test_spread_leaves_many_file_inputs_alone(spark, data_root):
-    import uuid
-
-    from tarmac.session import shared_dir
-    from tarmac.sources.tables import read_table, spread
-
-    single = read_table(spark, f"{data_root}/sf0.01", "feed_messages")
-    assert "RoundRobinPartitioning" in _plan(spread(single, 8))
-    folder = f"{shared_dir(spark)}/tests/many-{uuid.uuid4().hex[:8]}"
-    single.repartition(8).write.parquet(folder)
-    many = spark.read.parquet(folder)
-    assert spread(many, 8) is many
-
-
 @pytest.mark.parametrize("name", ["delayed_airport_months", "cleaning_counts", "split_counts"])
 def test_feature_jobs_read_only_their_columns(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))

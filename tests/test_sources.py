@@ -127,3 +127,18 @@ def test_file_topic_positions_are_unique_and_increase(spark, odd_stats):
     second = messages.filter(F.col("offset") > first_max).count()
     assert second == odd_stats.count()
     assert messages.filter(F.col("key").isNotNull()).count() == 0
+
+
+def test_a_csv_file_with_another_column_order_fails_the_read(spark):
+    import uuid
+
+    from tarmac.session import shared_dir
+
+    folder = f"{shared_dir(spark)}/tests/csv-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([("AAAA", "2020/01")], "`Airport.Code` string, `Time.Label` string").write.csv(folder, header=True)
+    one_order = read_stats_csv(spark, folder)
+    assert one_order.columns == ["airport_code", "time_label"] and one_order.count() == 1
+    other = spark.createDataFrame([("2020/01", "BBBB")], "`Time.Label` string, `Airport.Code` string")
+    other.write.mode("append").csv(folder, header=True)
+    with pytest.raises(Exception, match="header|Header"):
+        read_stats_csv(spark, folder).collect()
