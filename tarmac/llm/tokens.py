@@ -15,7 +15,7 @@ from unicodedata import is_normalized
 from tokenizers import Tokenizer
 
 #: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_200_000
+REMEMBERED = 250_000
 
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
