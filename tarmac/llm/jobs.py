@@ -18,6 +18,7 @@ from tarmac.llm import chat_logs, near_copies, packing, page_text, source_mix, t
 from tarmac.llm.curve_search import nearest
 from tarmac.llm.license_rules import scan_licences
 from tarmac.llm.threshold_search import highest_scores
+from tarmac.llm.vectors import is_finite
 
 #: Weights of document sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -41,7 +42,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def highest_quantized_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest integer inner products of every 20th embedding, exactly, in steps of 1/64."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    quantized = table(spark, folder, "embeddings").select("vec_id", steps.alias("steps"))
+    usable = table(spark, folder, "embeddings").filter(is_finite(F.col("embedding")))  # NaN would become 0
+    quantized = usable.select("vec_id", steps.alias("steps"))
     return highest_scores(quantized, "vec_id", "steps", F.col("vec_id") % QUERY_STEP == 0)
 
 

@@ -41,17 +41,17 @@ FOUND = "query_id long, vec_id long, score long"
 def _partial_scores(q: np.ndarray, c: np.ndarray) -> list[np.ndarray]:
     """Integer scores of each segment, queries by rows; exact in every case that fits 64 bits."""
     parts = zip(np.array_split(q, SEGMENTS, axis=1), np.array_split(c, SEGMENTS, axis=1))
-    small = np.abs(q).max() * np.abs(c).max() * q.shape[1] < EXACT
+    small = float(np.abs(q).max()) * float(np.abs(c).max()) * q.shape[1] < EXACT
     if small:  # floating point products are much faster, and exact for these
-        return [(a @ b.T).astype(np.int64) for a, b in parts]
-    return [a.astype(np.int64) @ b.astype(np.int64).T for a, b in parts]
+        return [(a.astype(float) @ b.astype(float).T).astype(np.int64) for a, b in parts]
+    return [a @ b.T for a, b in parts]
 
 
 def _sides(group: pd.DataFrame) -> tuple[pd.DataFrame, list[np.ndarray], np.ndarray, np.ndarray] | None:
     asked, others = group[group["asks"]], group[~group["asks"]]
     if asked.empty or others.empty:
         return None
-    scores = _partial_scores(matrix(asked["vector"]), matrix(others["vector"]))
+    scores = _partial_scores(matrix(asked["vector"], np.int64), matrix(others["vector"], np.int64))
     q_ids, c_ids = asked["vec_id"].to_numpy(np.int64), others["vec_id"].to_numpy(np.int64)
     return asked, scores, q_ids, c_ids
 
