@@ -82,6 +82,26 @@ def link_prints(prints: DataFrame, max_bits: int, cell_limit: int = 500) -> Data
     return links.unionByName(stars.select(F.col("first").alias("u"), F.col("print").alias("v")))
 
 
+def _classes(
+    docs: DataFrame, id_col: str, text_col: str, words: int, max_bits: int, cell_limit: int = 500
+) -> DataFrame:
+    """(id, key, print, root, component) for every row; ``key`` is a hash of its text, ``root`` a fingerprint.
+
+    Fingerprints are computed once and kept in the session's checkpoint folder.
+    """
+    text = F.col(text_col)
+    marked = durable(
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), fingerprint_column(text, words).alias("print"))
+    )
+    prints = marked.groupBy("print").agg(F.min("id").alias("first"))
+    found = durable(components(link_prints(prints.select("print"), max_bits, cell_limit)))
+    named = found.join(prints, found.node == prints.print).groupBy("root").agg(F.min("first").alias("component"))
+    linked = found.join(named, "root").select(F.col("node").alias("print"), "root", "component")
+    component = F.coalesce("component", "first").alias("component")
+    classes = prints.join(linked, "print", "left").select("print", F.coalesce("root", "print").alias("root"), component)
+    return marked.join(classes, "print")
+
+
 def near_copies(
     docs: DataFrame, id_col: str, text_col: str, words: int = 4, max_bits: int = 4, cell_limit: int = 500
 ) -> DataFrame:
@@ -94,28 +114,20 @@ def near_copies(
     empty table gives no rows.
 
     Equal fingerprints collapse before the search, so exact copies cost
-    nothing there. Fingerprints are computed once and kept in the session's
-    checkpoint folder.
+    nothing there.
     """
-    marked = durable(
-        docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), words).alias("print"))
-    )
-    prints = marked.groupBy("print").agg(F.min("id").alias("first"))
-    found = durable(components(link_prints(prints.select("print"), max_bits, cell_limit)))
-    named = found.join(prints, found.node == prints.print).groupBy("root").agg(F.min("first").alias("component"))
-    linked = found.join(named, "root").select(F.col("node").alias("print"), "component")
-    classes = prints.join(linked, "print", "left").select("print", F.coalesce("component", "first").alias("component"))
-    return marked.join(classes, "print").select("id", "print", "component")
+    return _classes(docs, id_col, text_col, words, max_bits, cell_limit).select("id", "print", "component")
 
 
 def one_of_each(docs: DataFrame, id_col: str, text_col: str, words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` without near copies: of each component, the document with the smallest id stays.
 
-    Repeated rows count as copies of one document. A document without an id
-    stays when no other member of its component has one.
+    A document without an id stays only when no other member of its component
+    has one. Of members with equal ids, one stays; of rows that repeat, too.
     """
-    found = near_copies(docs, id_col, text_col, words, max_bits)
-    kept = found.select(F.col("component").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    stay = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return stay.dropDuplicates(["id", "text"]).select("row.*")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
+    kept = _classes(docs, id_col, text_col, words, max_bits).groupBy("root").agg(F.min(order).alias("kept"))
+    kept = kept.select(F.col("kept.id").alias("kept_id"), F.col("kept.key").alias("kept_key"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")
