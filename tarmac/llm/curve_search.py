@@ -27,8 +27,8 @@ BITS, DIMENSIONS = 6, 8
 #: Bits below the curve's key that spread vectors with equal keys over windows.
 TIE_BITS = 14
 
-#: Most candidates that one task compares at once.
-BLOCK_ROWS = 20_000
+#: Most candidates and queries, about, that one task compares at once.
+BLOCK_ROWS, BLOCK_QUERIES = 20_000, 1_000
 
 #: Scores from a matrix product may be off by this much, relative to the vectors' lengths.
 ROUNDING = 1e-12
@@ -167,12 +167,18 @@ def nearest(
     last = F.lit(max(0, windows - 2 * reach - 1))
     first = F.greatest(F.lit(0), F.least(F.col("window") - reach, last))
     around = F.explode(F.sequence(first, first + 2 * reach))
-    asked = placed.filter("asks").withColumn("window", around).withColumn("part", every(parts))
-    columns = ["length", "curve", "window", "part", "vec_id", "vector", "asks"]
+    asked = placed.filter("asks").withColumn("window", around)
+    # many queries may lie at one place, so the busiest window decides how finely they are cut
+    busiest = asked.groupBy("length", "curve", "window").count().agg(F.max("count")).first()[0] or 0
+    query_parts = -(-busiest // BLOCK_QUERIES) or 1
+    own = own.withColumn("query_part", every(query_parts))
+    query_part = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(query_parts))
+    asked = asked.withColumn("part", every(parts)).withColumn("query_part", query_part)
+    columns = ["length", "curve", "window", "part", "query_part", "vec_id", "vector", "asks"]
     found = (
         own.select(columns)
         .unionByName(asked.select(columns))
-        .groupBy("length", "curve", "window", "part")
+        .groupBy("length", "curve", "window", "part", "query_part")
         .applyInPandas(_compare(k), "query_id long, vec_id long, score double")
     )
     return ranked(found, k)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat_logs, jobs, near_copies, source_mix, toxicity
+from tarmac.llm import chat_logs, curve_search, jobs, near_copies, source_mix, toxicity
 from tarmac.llm.curve_search import hilbert_keys, nearest
 from tarmac.llm.fingerprints import fingerprint
 from tarmac.llm.license_rules import SENTENCES, scan_licences
@@ -66,12 +66,21 @@ def test_nearest_finds_almost_all_neighbours(vectors):
     assert hits >= 0.9 * sum(map(len, want.values()))
 
 
-def test_threshold_search_is_exact(vectors):
+def test_threshold_search_is_exact(spark, vectors, tmp_path):
     steps = vectors.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)))
-    # NaN has no whole part, so such vectors are left out here
-    steps = steps.filter("vec_id <> 440")
-    found = _by_query(highest_scores(steps, "vec_id", "embedding", F.col("vec_id") % 20 == 0))
-    assert found == _brute(steps, lambda a, b: int(a @ b))
+    steps = steps.filter("vec_id <> 440")  # its NaN became 0 in whole steps
+    want = _brute(steps, lambda a, b: int(a @ b))
+    assert _by_query(highest_scores(steps, "vec_id", "embedding", F.col("vec_id") % 20 == 0)) == want
+    vectors.write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert _by_query(jobs.highest_quantized_scores(spark, str(tmp_path))) == want
+
+
+def test_searches_in_small_blocks_find_the_same(vectors, monkeypatch):
+    is_query = F.col("vec_id") % 20 == 0
+    whole = _by_query(nearest(vectors, "vec_id", "embedding", is_query))
+    monkeypatch.setattr(curve_search, "BLOCK_QUERIES", 3)
+    monkeypatch.setattr(curve_search, "BLOCK_ROWS", 10)
+    assert _by_query(nearest(vectors, "vec_id", "embedding", is_query)) == whole
 
 
 def test_searches_on_empty_tables(spark):
@@ -126,6 +135,16 @@ def test_near_copies_of_odd_texts(spark):
     assert fingerprint(None, 4) == fingerprint(b" ", 4) == 0 != fingerprint(b"one", 4)
 
 
+def test_one_document_of_each_component_stays(spark):
+    words = " ".join(f"w{n}" for n in range(400))
+    rows = [(1, words), (1, words + " end"), (2, words), (None, words),  # one component, two texts under one id
+            (None, "a text without id"), (None, "A text without id"), (None, "another one that has none"), (1, "other text, same id")]
+    docs = spark.createDataFrame([(i, t, "a", 1, "x") for i, t in rows], DOCS)
+    assert near_copies.near_copies(docs, "doc_id", "text").filter("component = 1").count() == 5
+    kept = [(r["doc_id"], r["text"].lower()[:7]) for r in near_copies.one_of_each(docs, "doc_id", "text").collect()]
+    assert sorted(kept, key=str) == sorted([(1, "w0 w1 w"), (None, "a text "), (None, "another"), (1, "other t")], key=str)
+
+
 def test_source_mix_meets_its_targets(spark):
     rng = np.random.default_rng(2)
     rows = [(i, " ".join(["w"] * int(rng.integers(0, 60))), "abcd"[min(3, i % 11)], 1, "x") for i in range(900)]
