@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.curve_search import ranked
 from tarmac.llm.vectors import at_least_best, best_rows, every, is_finite, matrix
+from tarmac.session import durable
 
 #: Rows and queries that one task compares at once.
 BLOCK_ROWS, BLOCK_QUERIES = 10_000, 2_000
@@ -103,15 +104,16 @@ def highest_scores(vectors: DataFrame, id_col: str, vector_col: str, is_query: C
     that repeats appears once. Ties go to the smaller id. An empty table gives
     no rows.
     """
-    clean = (
+    clean = durable(
         vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
         .filter(is_finite(F.col("vector")) & F.col("vec_id").isNotNull())
         .withColumn("length", F.size("vector"))
+        .distinct()
     )
     counts = clean.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("asks"), 1)).alias("queries")).first()
     blocks = max(1, -(-counts["rows"] // BLOCK_ROWS))
     query_blocks = max(1, -(-counts["queries"] // BLOCK_QUERIES))
-    number = F.xxhash64("vec_id")
+    number = F.xxhash64("vec_id", "vector")
     keys = ["length", "block", "query_block"]
 
     candidates = (
