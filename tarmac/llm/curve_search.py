@@ -141,6 +141,7 @@ def nearest(
         vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
         .filter(is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull())
         .withColumn("asks", F.coalesce("asks", F.lit(False)))
+        .distinct()
     )
     copies = Window.partitionBy("vector").orderBy("vec_id")
     candidates = clean.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
@@ -153,7 +154,8 @@ def nearest(
 
     count = keyed.filter("not asks and curve = 0").count()
     reach = 2  # windows on either side
-    windows = max(1, round((2 * reach + 1) / share))
+    # a window holds several times k rows, so that the windows around a query never hold too few
+    windows = max(1, min(round((2 * reach + 1) / share), count // (4 * k)))
     parts = max(1, -(-count // (windows * BLOCK_ROWS)))  # a large window is compared in parts
     edges = [at / windows for at in range(1, windows)] or [1.0]
     bounds = keyed.filter("not asks").groupBy("length", "curve").agg(
@@ -162,7 +164,7 @@ def nearest(
     placed = keyed.join(bounds, ["length", "curve"]).withColumn(
         "window", F.size(F.filter("bounds", lambda bound: bound < F.col("key")))
     )
-    own = placed.filter("not asks").withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)))
+    own = placed.filter("not asks").withColumn("part", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)))
     # near either end the windows shift inwards, so that every query sees as many
     last = F.lit(max(0, windows - 2 * reach - 1))
     first = F.greatest(F.lit(0), F.least(F.col("window") - reach, last))
@@ -172,7 +174,7 @@ def nearest(
     busiest = asked.groupBy("length", "curve", "window").count().agg(F.max("count")).first()[0] or 0
     query_parts = -(-busiest // BLOCK_QUERIES) or 1
     own = own.withColumn("query_part", every(query_parts))
-    query_part = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(query_parts))
+    query_part = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(query_parts))
     asked = asked.withColumn("part", every(parts)).withColumn("query_part", query_part)
     columns = ["length", "curve", "window", "part", "query_part", "vec_id", "vector", "asks"]
     found = (

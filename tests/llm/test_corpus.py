@@ -83,6 +83,15 @@ def test_searches_in_small_blocks_find_the_same(vectors, monkeypatch):
     assert _by_query(nearest(vectors, "vec_id", "embedding", is_query)) == whole
 
 
+def test_repeated_rows_do_not_hide_copies(spark):
+    rows = [(1, [1.0, 2.0], "x", 1)] * 60 + [(i, [1.0, 2.0], "x", 1) for i in range(2, 12)] + [(20, [1.0, 1.0], "x", 1)]
+    table = spark.createDataFrame(rows, VECTORS)
+    whole = table.withColumn("embedding", F.col("embedding").cast("array<long>"))
+    for search, given in ((nearest, table), (highest_scores, whole)):
+        found = _by_query(search(given, "vec_id", "embedding", F.col("vec_id") % 20 == 0))
+        assert found == {20: [(i, 3) for i in range(1, 12)]}
+
+
 def test_searches_on_empty_tables(spark):
     empty = spark.createDataFrame([], VECTORS)
     for search in (nearest, highest_scores):
