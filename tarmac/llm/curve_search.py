@@ -24,7 +24,7 @@ from tarmac.session import durable
 #: Bits per projected dimension; with eight dimensions a key has 48 bits.
 BITS, DIMENSIONS = 6, 8
 
-#: Bits below the curve's key that spread vectors with equal keys over windows.
+#: Bits below the curve's key that spread vectors with equal keys over windows, in another order on every curve.
 TIE_BITS = 14
 
 #: Most candidates and queries, about, that one task compares at once.
@@ -146,7 +146,7 @@ def nearest(
     copies = Window.partitionBy("vector").orderBy("vec_id")
     candidates = clean.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
     rows = candidates.select("vec_id", "vector", F.lit(False).alias("asks")).unionByName(clean.filter("asks"))
-    tie = F.pmod(F.xxhash64("vec_id"), F.lit(1 << TIE_BITS))
+    tie = F.pmod(F.xxhash64("vec_id", "curve"), F.lit(1 << TIE_BITS))
     keys = rows.withColumn("keys", _keys_column(F.col("vector"), curves, seed)).select(
         "vec_id", "vector", "asks", length.alias("length"), F.posexplode("keys").alias("curve", "key"),
     )

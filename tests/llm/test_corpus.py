@@ -66,6 +66,22 @@ def test_nearest_finds_almost_all_neighbours(vectors):
     assert hits >= 0.9 * sum(map(len, want.values()))
 
 
+def test_nearest_within_many_almost_equal_vectors(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 8))
+    vectors[::3] = 9 + rng.normal(size=(1000, 8)) / 1e4
+    table = spark.createDataFrame([(i, [float(x) for x in v], "x", 1) for i, v in enumerate(vectors)], VECTORS)
+    found = _by_query(nearest(table, "vec_id", "embedding", F.col("vec_id") % 60 == 0))
+    stored = vectors.astype(np.float32).astype(float)
+    assert set(found) == set(range(0, 3000, 60))
+    hits = 0
+    for query, rows in found.items():
+        scores = stored @ stored[query]
+        scores[query] = -np.inf
+        hits += len({i for i, _ in rows} & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.97 * 20 * len(found)
+
+
 def test_threshold_search_is_exact(spark, vectors, tmp_path):
     steps = vectors.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)))
     steps = steps.filter("vec_id <> 440")  # its NaN became 0 in whole steps
