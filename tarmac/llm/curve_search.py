@@ -27,6 +27,9 @@ BITS, DIMENSIONS = 6, 8
 #: Bits below the curve's key that spread vectors with equal keys over windows, in another order on every curve.
 TIE_BITS = 14
 
+#: Places between two bounds of the most windows, from which the bounds of fewer windows are taken.
+EDGE_STEPS = 12
+
 #: Most candidates and queries, about, that one task compares at once.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 1_000
 
@@ -125,7 +128,8 @@ def nearest(
     """(query_id, rank, vec_id, score): the k found rows with the largest inner products.
 
     Rows where ``is_query`` holds are compared with all others: on each curve,
-    with the windows around their own that hold about ``share`` of all rows.
+    with the windows around their own that hold about ``share`` of all rows of
+    their length, or all of them if these are few.
     A smaller share costs less and finds less. Data with few true dimensions
     needs a small one; vectors that fill all their dimensions evenly need a
     large one.
@@ -152,21 +156,29 @@ def nearest(
     )
     keyed = durable(keys.withColumn("key", F.col("key") * (1 << TIE_BITS) + tie))
 
-    count = keyed.filter("not asks and curve = 0").count()
     reach = 2  # windows on either side
+    most = max(1, round((2 * reach + 1) / share))
+    steps = EDGE_STEPS * most
+    edges = F.percentile_approx("key", [at / steps for at in range(1, steps + 1)], 100 * most)
     # a window holds several times k rows, so that the windows around a query never hold too few
-    windows = max(1, min(round((2 * reach + 1) / share), count // (4 * k)))
-    parts = max(1, -(-count // (windows * BLOCK_ROWS)))  # a large window is compared in parts
-    edges = [at / windows for at in range(1, windows)] or [1.0]
-    bounds = keyed.filter("not asks").groupBy("length", "curve").agg(
-        F.percentile_approx("key", edges, 100 * windows).alias("bounds")
+    windows = F.greatest(F.lit(1), F.least(F.lit(most), F.floor(F.col("count") / (4 * k)))).cast("int")
+    inner = F.slice(F.sequence(F.lit(1), F.col("windows")), F.lit(1), F.col("windows") - 1)
+    bounds = (
+        keyed.filter("not asks")
+        .groupBy("length", "curve")
+        .agg(F.count(F.lit(1)).alias("count"), edges.alias("edges"))
+        .withColumn("windows", windows)
+        # a large window is compared in parts
+        .withColumn("parts", F.ceil(F.col("count") / (F.col("windows") * BLOCK_ROWS)))
+        .withColumn("bounds", F.transform(inner, lambda at: F.get("edges", F.round(at * steps / F.col("windows")).cast("int") - 1)))
+        .drop("count", "edges")
     )
     placed = keyed.join(bounds, ["length", "curve"]).withColumn(
         "window", F.size(F.filter("bounds", lambda bound: bound < F.col("key")))
     )
-    own = placed.filter("not asks").withColumn("part", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)))
+    own = placed.filter("not asks").withColumn("part", F.pmod(F.xxhash64("vec_id", "vector"), F.col("parts")))
     # near either end the windows shift inwards, so that every query sees as many
-    last = F.lit(max(0, windows - 2 * reach - 1))
+    last = F.greatest(F.lit(0), F.col("windows") - 2 * reach - 1)
     first = F.greatest(F.lit(0), F.least(F.col("window") - reach, last))
     around = F.explode(F.sequence(first, first + 2 * reach))
     asked = placed.filter("asks").withColumn("window", around)
@@ -175,7 +187,8 @@ def nearest(
     query_parts = -(-busiest // BLOCK_QUERIES) or 1
     own = own.withColumn("query_part", every(query_parts))
     query_part = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(query_parts))
-    asked = asked.withColumn("part", every(parts)).withColumn("query_part", query_part)
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    asked = asked.withColumn("part", every_part).withColumn("query_part", query_part)
     columns = ["length", "curve", "window", "part", "query_part", "vec_id", "vector", "asks"]
     found = (
         own.select(columns)

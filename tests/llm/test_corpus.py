@@ -82,6 +82,14 @@ def test_nearest_within_many_almost_equal_vectors(spark):
     assert hits >= 0.97 * 20 * len(found)
 
 
+def test_few_vectors_of_another_length_are_all_found(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in rng.normal(size=6 if i < 3000 else 5)], "x", 1) for i in range(3015)]
+    found = _by_query(nearest(spark.createDataFrame(rows, VECTORS), "vec_id", "embedding", F.col("vec_id") >= 3000))
+    assert {q: {i for i, _ in near} for q, near in found.items()} == {
+        q: set(range(3000, 3015)) - {q} for q in range(3000, 3015)}
+
+
 def test_threshold_search_is_exact(spark, vectors, tmp_path):
     steps = vectors.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)))
     steps = steps.filter("vec_id <> 440")  # its NaN became 0 in whole steps
