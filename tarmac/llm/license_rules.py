@@ -70,8 +70,17 @@ RULES = [
 ]
 
 
-#: The sentences as ``normalise`` leaves them; an identifier is a position here, from 1.
-KNOWN = [" ".join(re.findall(r"[a-z0-9]+", sentence.lower())) for sentence in SENTENCES.values()]
+#: Where sentences end: after ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, and at line breaks.
+SENTENCE_END = r"(?<=[.;:!?])\s+|\n+"
+
+#: The known texts, split like documents and as ``normalise`` leaves them: most are one sentence, some are several.
+PARTS = {
+    name: [" ".join(re.findall(r"[a-z0-9]+", part.lower())) for part in re.split(SENTENCE_END, sentence)]
+    for name, sentence in SENTENCES.items()
+}
+
+#: Every known sentence once; an identifier is a position here, from 1.
+KNOWN = list(dict.fromkeys(part for parts in PARTS.values() for part in parts))
 
 
 def sentences(text: Column) -> Column:
@@ -80,7 +89,7 @@ def sentences(text: Column) -> Column:
     A single line break inside a licence sentence is wrapping, so texts are also
     read with their line breaks as spaces; see ``recognise``.
     """
-    return F.split(text, r"(?<=[.;:!?])\s+|\n+")
+    return F.split(text, SENTENCE_END)
 
 
 def normalise(sentence: Column) -> Column:
@@ -105,7 +114,7 @@ def recognise(text: Column) -> Column:
 
 def match_rules(sequence: Column) -> Column:
     """Licences whose rules occur in a sequence of identifiers, each once, in rule order."""
-    numbers = {name: str(at) for at, name in enumerate(SENTENCES, 1)}
+    numbers = {name: ",".join(str(KNOWN.index(part) + 1) for part in parts) for name, parts in PARTS.items()}
     rules = [
         F.struct(F.lit(licence).alias("licence"), F.lit("," + ",".join(numbers[s] for s in parts) + ",").alias("parts"))
         for licence, parts in RULES

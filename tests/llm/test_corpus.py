@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import chat_logs, curve_search, jobs, near_copies, source_mix, toxicity
 from tarmac.llm.curve_search import hilbert_keys, nearest
 from tarmac.llm.fingerprints import fingerprint
-from tarmac.llm.license_rules import SENTENCES, scan_licences
+from tarmac.llm.license_rules import RULES, SENTENCES, scan_licences
 from tarmac.llm.page_text import default_model, main_text
 from tarmac.llm.packing import first_fit_decreasing
 from tarmac.llm.threshold_search import highest_scores
@@ -253,6 +253,13 @@ def test_licences_by_ordered_sentences(spark):
                    8: ["all-rights-reserved"], 9: ["MIT"]}
 
 
+def test_every_licence_rule_is_found_in_its_own_text(spark):
+    for space in (" ", "\n", "\n\n"):
+        texts = [(i, space.join(SENTENCES[s] for s in parts), "a", 1, "x") for i, (_, parts) in enumerate(RULES)]
+        got = {r["id"]: r["licences"] for r in scan_licences(spark.createDataFrame(texts, DOCS), "doc_id", "text").collect()}
+        assert got == {i: [licence] for i, (licence, _) in enumerate(RULES)}
+
+
 def test_audit_finds_exactly_the_damage(spark):
     good = [(a, n * 9000, f"record {a} {n}".encode()) for a in ("x", "y", None) for n in range(300)]
     bad = [(a, o, b"other") if (a, o) == ("x", 90_000) else (a, o, r) for a, o, r in good if (a, o) != ("y", 0)]
