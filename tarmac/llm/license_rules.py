@@ -70,8 +70,8 @@ RULES = [
 ]
 
 
-#: Where sentences end: after ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, and at line breaks.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n+"
+#: Where sentences end: after ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, and at empty lines.
+SENTENCE_END = r"(?<=[.;:!?])\s+|\n\n+"
 
 #: The known texts, split like documents and as ``normalise`` leaves them: most are one sentence, some are several.
 PARTS = {
@@ -83,33 +83,29 @@ PARTS = {
 KNOWN = list(dict.fromkeys(part for parts in PARTS.values() for part in parts))
 
 
-def sentences(text: Column) -> Column:
-    """Sentences of a text: split after ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, and at line breaks.
-
-    A single line break inside a licence sentence is wrapping, so texts are also
-    read with their line breaks as spaces; see ``recognise``.
-    """
-    return F.split(text, SENTENCE_END)
-
-
 def normalise(sentence: Column) -> Column:
     """Lower case, with every run of other characters than letters and digits as one space."""
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
 def recognise(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order, as ``,3,4,``; ``,`` for none."""
+    """Identifiers of the known sentences of a text, in order, as ``,3,4,``; ``,`` for none.
+
+    A single line break may be wrapping or end a title. So each sentence is read
+    with its line breaks as spaces, and line by line if that is not a known one.
+    """
     known = F.array(*map(F.lit, KNOWN))
-    by_line = sentences(text)
-    unwrapped = sentences(F.regexp_replace(text, r"(?<![.;:!?\n])[ \t]*\n(?!\n)", " "))
 
-    def found(parts: Column) -> Column:
-        numbers = F.transform(parts, lambda part: F.array_position(known, normalise(part)))
-        return F.filter(numbers, lambda number: number > 0)
+    def number(part: Column) -> Column:
+        return F.array_position(known, normalise(part))
+
+    def numbers(sentence: Column) -> Column:
+        whole = F.array(number(sentence))
+        by_line = F.transform(F.split(sentence, "\n"), number)
+        return F.when(F.contains(sentence, F.lit("\n")) & (whole[0] == 0), by_line).otherwise(whole)
 
-    lines, whole = found(by_line), found(unwrapped)
-    best = F.when(F.size(whole) > F.size(lines), whole).otherwise(lines)
-    return F.concat(F.lit(","), F.array_join(F.transform(best, lambda n: F.concat(n.cast("string"), F.lit(","))), ""))
+    found = F.filter(F.flatten(F.transform(F.split(text, SENTENCE_END), numbers)), lambda n: n > 0)
+    return F.concat(F.lit(","), F.array_join(F.transform(found, lambda n: F.concat(n.cast("string"), F.lit(","))), ""))
 
 
 def match_rules(sequence: Column) -> Column:

@@ -260,6 +260,14 @@ def test_every_licence_rule_is_found_in_its_own_text(spark):
         assert got == {i: [licence] for i, (licence, _) in enumerate(RULES)}
 
 
+def test_licences_on_own_lines_and_in_wrapped_sentences(spark):
+    wrapped = SENTENCES["gpl3-name"].replace("GNU ", "GNU\n")
+    texts = [f"A title\nReleased under the MIT License.\n{space}{wrapped}\nEnd" for space in ("", "\n", "Some words.\n\n")]
+    docs = spark.createDataFrame([(i, t, "a", 1, "x") for i, t in enumerate(texts)], DOCS)
+    found = scan_licences(docs, "doc_id", "text").collect()
+    assert [(sorted(r["licences"]), r["known_sentences"]) for r in found] == [(["GPL-3.0-only", "MIT"], 2)] * 3
+
+
 def test_audit_finds_exactly_the_damage(spark):
     good = [(a, n * 9000, f"record {a} {n}".encode()) for a in ("x", "y", None) for n in range(300)]
     bad = [(a, o, b"other") if (a, o) == ("x", 90_000) else (a, o, r) for a, o, r in good if (a, o) != ("y", 0)]
