@@ -42,8 +42,10 @@ SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}, {"thead", "t
 #: Elements that open tags like the above do not reach beyond.
 SCOPES = frozenset("ul ol dl table select html body".split())
 
+#: A self-closed svg or math element is empty; other elements here ignore the slash. Names like svg-icon are other elements.
 _MARKUP = re.compile(
-    rf"<!--(?:.*?-->|.*)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--(?:.*?-->|.*)|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<({HIDDEN})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )

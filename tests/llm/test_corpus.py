@@ -347,6 +347,16 @@ def test_main_text_of_pages(page, text):
     assert main_text(page, default_model()) == text
 
 
+@pytest.mark.parametrize(
+    "tag",
+    ["<svg-icon name='a'></svg-icon>", "<video-player src=a></video-player>", "<title-bar>\n</title-bar>", "<svg viewBox='0 0 1 1'/>",
+     "<svg/>", "<math />", "<svg><path d='M0'/><title>No</title></svg>", "<video src=a>No</video>"],
+)
+def test_text_after_icons_and_players_stays(tag):
+    page = f"<body><article><h1>T</h1><p>One.</p>{tag}<p>Two.</p></article></body>"
+    assert main_text(page, default_model()) == "T\nOne.\nTwo."
+
+
 def test_corpus_rows_match_documents(spark, data_root):
     for folder in (f"{data_root}/odd", f"{data_root}/sf0.001"):
         docs, pages = (jobs.table(spark, folder, name).count() for name in ("documents", "pages"))
