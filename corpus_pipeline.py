@@ -27,9 +27,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the weighted mix takes them; the last of a source may be cut."""
+    """Documents as often as the weighted mix takes them, whole unless one is too large for its source's target."""
     mixed = source_mix.mix(docs, "doc_id", "text", "source", jobs.SOURCE_WEIGHTS)
-    taken = source_mix.taken_documents(mixed, "text")
+    taken = source_mix.taken_documents(source_mix.with_whole_documents(mixed), "text")
     return taken.withColumn("n_chars", F.least("n_chars", F.length("text"))).select(docs.columns)
 
 

@@ -21,6 +21,9 @@ SPACE = r"\x20\x09-\x0D"
 #: Documents of one source that share a task when their sizes are added up.
 ROWS_PER_SLICE = 5000
 
+#: Share of its target by which a source may miss it so that its last document stays whole.
+MOST_MISSED = 0.1
+
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
@@ -110,6 +113,19 @@ def mix(
     return timed.orderBy(F.col("finish").asc_nulls_last())
 
 
+def with_whole_documents(mixed: DataFrame) -> DataFrame:
+    """``mix`` with the last document of each source taken whole or left, whichever ends nearer to the target.
+
+    Only a document so large that its source would miss the target by more than
+    ``MOST_MISSED`` either way is still taken in part.
+    """
+    part = F.coalesce(F.try_mod("taken", "size"), F.lit(0))
+    missing = F.col("size") - part
+    nearer = F.when(missing <= part, F.col("taken") + missing).otherwise(F.col("taken") - part)
+    avoidable = (part > 0) & (F.least(part, missing) <= MOST_MISSED * F.col("target"))
+    return mixed.withColumn("taken", F.when(avoidable, nearer).otherwise(F.col("taken")))
+
+
 def taken_documents(mixed: DataFrame, text_col: str) -> DataFrame:
     """The documents of ``mix`` as training rows: repeated as often as taken.
 

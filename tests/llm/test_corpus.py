@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import chat_logs, curve_search, jobs, near_copies, source_mix, toxicity
 from tarmac.llm.curve_search import hilbert_keys, nearest
 from tarmac.llm.fingerprints import fingerprint
@@ -211,6 +212,25 @@ def test_source_mix_meets_its_targets(spark):
     assert source_mix.mix(docs.limit(0), "doc_id", "text", "source", (5, 2, 1)).count() == 0
 
 
+def test_mixed_documents_stay_whole_unless_too_large(spark):
+    sizes = {"a": [7] * 200, "b": [11] * 150, "c": [5000]}
+    rows = [(f"{s}{i} " + "w " * (n - 1), s) for s, many in sizes.items() for i, n in enumerate(many)]
+    docs = spark.createDataFrame([(i, t, s, 1, "x") for i, (t, s) in enumerate(rows)], DOCS)
+    mixed = source_mix.mix(docs, "doc_id", "text", "source", (5, 2, 1))
+    target = {r["source"]: r["target"] for r in mixed.select("row.source", "target").distinct().collect()}
+    taken = source_mix.taken_documents(source_mix.with_whole_documents(mixed), "text").collect()
+    words = {s: sum(len(r["text"].split()) for r in taken if r["source"] == s) for s in sizes}
+    assert {r["text"] for r in taken if r["source"] != "c"} <= {text for text, _ in rows}
+    assert all(abs(words[s] - target[s]) <= sizes[s][0] / 2 + 1 for s in "ab")
+    assert abs(words["c"] - target["c"]) <= 1 and words["c"] < 5000  # neither 0 nor 5000 words are near
+
+
+def test_pipeline_mixes_whole_documents(spark, data_root):
+    docs = jobs.table(spark, f"{data_root}/sf0.01", "documents")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, f"{data_root}/sf0.01")
+    assert mixed.count() > 0 and mixed.join(docs, ["doc_id", "text"], "left_anti").count() == 0
+
+
 def test_chat_logs_fold_and_round_trip(spark):
     # made-up chat events; some texts imitate turn markers on purpose
     events = [
