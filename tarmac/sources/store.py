@@ -9,8 +9,7 @@ A :class:`VersionedTable` keeps whole versions of a table side by side under
 ``version=<n>`` folders; a new version is written next to the old one and
 becomes current only once complete (Spark's commit protocol publishes a
 job's files when it succeeds), so a failed write never leaves a half-updated
-table behind. :class:`PartitionVersions` does the same per partition, so an
-update rewrites only the partitions it touches.
+table behind.
 """
 
 from __future__ import annotations
@@ -18,9 +17,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -128,68 +125,3 @@ class VersionedTable:
             version = 0 if last is None else last + 1
         df.write.mode("overwrite").parquet(self.path(version))
         return version
-
-
-@dataclass(frozen=True)
-class PartitionVersions:
-    """A table whose partitions are replaced independently, one version at a time.
-
-    Version ``v`` holds the partitions it replaced, under
-    ``root/data/v=<v>/<partition>=<value>``, and a small list of where the
-    current rows of every partition are, under ``root/current/v=<v>``. A reader
-    takes one such list and the folders it names; older files are never listed.
-    Versions are numbered 0, 1, 2, ... without gaps. Writing a version again
-    replaces it, which makes retries idempotent.
-
-    Partition values must be few and plain: letters, digits and ``-``.
-    """
-
-    root: str
-    partition: str
-
-    def _list(self, version: int) -> str:
-        return f"{self.root.rstrip('/')}/current/v={version}"
-
-    def _where(self, spark: SparkSession, version: int | None) -> dict[str, int]:
-        """Partition value -> version that holds its current rows."""
-        if version is not None and version < 0:
-            return {}
-        try:
-            if version is None:
-                lists = spark.read.parquet(f"{self.root.rstrip('/')}/current")
-                rows = lists.filter(F.col("v") == lists.agg(F.max("v")).first()[0])
-            else:
-                rows = spark.read.parquet(self._list(version))
-            return {row["value"]: row["version"] for row in rows.collect()}
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return {}
-            raise
-
-    def read(
-        self, spark: SparkSession, before: int | None = None, values: list[str] | None = None
-    ) -> DataFrame | None:
-        """Current rows (as of the version before ``before``, of partitions in ``values``)."""
-        where = self._where(spark, None if before is None else before - 1)
-        folders = [
-            f"{self.root.rstrip('/')}/data/v={version}/{self.partition}={value}"
-            for value, version in where.items()
-            if values is None or value in values
-        ]
-        return spark.read.parquet(*folders) if folders else None
-
-    def write(self, df: DataFrame, version: int, values: list[str]) -> None:
-        """Write ``df``, which holds the partitions ``values``, as ``version``.
-
-        Rows are brought together by partition, and adaptive execution splits a
-        partition that is large.
-        """
-        spark = df.sparkSession
-        if values:
-            together = df.hint("rebalance", self.partition)
-            together.write.mode("overwrite").partitionBy(self.partition).parquet(
-                f"{self.root.rstrip('/')}/data/v={version}"
-            )
-        where = self._where(spark, version - 1) | {value: version for value in values}
-        listed = spark.createDataFrame(list(where.items()), "value string, version long")
-        listed.coalesce(1).write.mode("overwrite").parquet(self._list(version))

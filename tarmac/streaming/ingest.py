@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.features import delay_features
@@ -26,10 +26,9 @@ from tarmac.operators.feed import (
     decode_stream_fields,
     latest_snapshot,
     merge_snapshots,
-    month_end,
 )
 from tarmac.schema import ANALYSIS_FIELDS
-from tarmac.sources.store import PartitionVersions, Store, append_stream, run_to_end
+from tarmac.sources.store import Store, VersionedTable, append_stream, run_to_end
 from tarmac.sources.topic import Topic, read_stream
 
 
@@ -104,45 +103,28 @@ def stream_with_quarantine(
     run_to_end(query)
 
 
-def month_partition(label: Column) -> Column:
-    """``YYYY-MM`` of a month label, and ``other`` for any text that is none.
-
-    Labels are free text of any length; months make few partitions with plain names.
-    """
-    month = F.date_format(month_end(label) - F.expr("interval 1 day"), "yyyy-MM")
-    return F.coalesce(month, F.lit("other"))
-
-
 def stream_upsert_latest(
     spark: SparkSession,
     topic: Topic,
-    target: PartitionVersions,
+    target: VersionedTable,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Keep ``target`` holding the latest snapshot per airport and month.
 
-    ``target`` is partitioned by ``month_partition`` of the label. Each
-    micro-batch is reduced to its own latest row per key, merged with the
-    current rows of only the months it touches by (timestamp, partition,
-    offset), and written as the version numbered by the batch id. A stream
-    mostly carries the current month, so a batch rewrites a few month
-    partitions rather than the table. A retried batch reads the version before
-    it and rewrites its own, so retries are idempotent, and a late message with
-    an older timestamp never overwrites a newer row.
+    Each micro-batch is reduced to its own latest row per key, merged with the
+    table before it by (timestamp, partition, offset), and written whole as the
+    version numbered by the batch id; the table has one row per airport and
+    month. A retried batch reads the version before it and rewrites its own, so
+    retries are idempotent, and a late message with an older timestamp never
+    overwrites a newer row.
     """
     decoded = decode_analysis_fields(read_stream(spark, topic, max_files_per_trigger))
-    part = target.partition
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_snapshot(batch).persist()
-        try:
-            months = [r[0] for r in incoming.select(month_partition(F.col("time_label"))).distinct().collect()]
-            previous = target.read(batch.sparkSession, before=batch_id, values=months) if months else None
-            merged = incoming if previous is None else merge_snapshots(previous, incoming)
-            target.write(merged.withColumn(part, month_partition(F.col("time_label"))), batch_id, months)
-        finally:
-            incoming.unpersist()
+        incoming = latest_snapshot(batch)
+        previous = target.read(batch.sparkSession, batch_id - 1) if batch_id else None
+        target.write(incoming if previous is None else merge_snapshots(previous, incoming), batch_id)
 
     query = (
         decoded.writeStream.foreachBatch(merge)

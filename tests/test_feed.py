@@ -9,7 +9,7 @@ from tarmac.operators import feed
 from tarmac.plans import jobs
 from tarmac.schema import ANALYSIS_FIELDS, STREAM_COLUMNS, TOPIC_SCHEMA
 from tarmac.session import shared_dir
-from tarmac.sources.store import PartitionVersions, Store
+from tarmac.sources.store import Store, VersionedTable
 from tarmac.sources.tables import read_table
 from tarmac.sources.topic import Topic, publish
 from tarmac.streaming import ingest
@@ -52,7 +52,7 @@ def test_latest_snapshot_matches_python(spark, odd_feed):
 def test_stream_upsert_in_portions_equals_batch(spark, odd_feed):
     work = _fresh(spark, "upsert")
     topic = Topic(path=f"{work}/topic")
-    target = PartitionVersions(f"{work}/latest", "month")
+    target = VersionedTable(f"{work}/latest")
     # deliver newest messages first, so late older snapshots must not win
     cut = odd_feed.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
     late = odd_feed.filter(F.col("timestamp") < cut)
@@ -62,6 +62,7 @@ def test_stream_upsert_in_portions_equals_batch(spark, odd_feed):
         ingest.stream_upsert_latest(spark, topic, target, f"{work}/checkpoint")
     ingest.stream_upsert_latest(spark, topic, target, f"{work}/checkpoint")  # restart, nothing new
     streamed = target.read(spark)
+    assert target.read(spark, 0).count() <= streamed.count()  # every version is a whole table
     batch = feed.latest_snapshot(feed.decode_analysis_fields(odd_feed))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
@@ -242,7 +243,7 @@ def _message(offset, code, label, total, when):
 def test_upsert_keeps_rows_with_empty_and_very_long_labels(spark):
     work = _fresh(spark, "labels")
     topic = Topic(path=f"{work}/topic")
-    target = PartitionVersions(f"{work}/latest", "month")
+    target = VersionedTable(f"{work}/latest")
     long_label = "x" * 3000
     batches = [
         [_message(0, "AAAA", "", 1, 1), _message(1, "AAAA", long_label, 2, 1), _message(2, "AAAA", "2024/01", 3, 2)],
