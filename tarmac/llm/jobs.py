@@ -14,8 +14,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import chat_logs, near_copies, packing, page_text, source_mix, toxicity
+from tarmac.llm import (
+    chat_logs, merkle_manifest, near_copies, packing, page_text, prefix_trie, source_mix, toxicity, url_filter,
+)
 from tarmac.llm.curve_search import nearest
+from tarmac.llm.labelled_urls import labelled_urls
 from tarmac.llm.license_rules import scan_licences
 from tarmac.llm.threshold_search import highest_scores
 from tarmac.llm.vectors import is_finite
@@ -29,6 +32,15 @@ TOXIC = 0.7
 #: Every how many ids a vector is a query.
 QUERY_STEP = 20
 
+#: What is known about hosts and paths; the URL model decides on all others.
+URL_RULES = (
+    url_filter.Rule(url_filter.ALLOW, "com"),
+    url_filter.Rule(url_filter.BLOCK, "example.com", "/en/"),
+    url_filter.Rule(url_filter.ALLOW, "www.example.com", "/en/"),
+    url_filter.Rule(url_filter.BLOCK, "net", "/es/"),
+    url_filter.Rule(url_filter.BLOCK, "net", "/fr/"),
+)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -149,3 +161,39 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page may be used, by the rules for its URL or else by the URL model."""
+    labelled = spark.createDataFrame(labelled_urls(), "url string, unwanted int").coalesce(1)
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    judged = url_filter.judge(pages, "url", URL_RULES, url_filter.fit(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "unwanted")
+
+
+def conversation_savings(conversations: DataFrame) -> DataFrame:
+    """What conversations (conv_id, turns) share from the start, node by node of their prefix trie."""
+    nodes = prefix_trie.trie_nodes(conversations, "conv_id", "turns")
+    return nodes.select(
+        F.col("id").alias("conv_id"), "depth", F.col("parent_id").alias("parent_conv_id"), F.col("members").alias("n_convs"),
+        F.col("children").alias("n_children"), F.col("leaves").alias("n_leaves"), F.col("saved").alias("saved_tokens"),
+        F.col("ends_digest").alias("ends_sha256"),
+    )
+
+
+def document_proofs(docs: DataFrame) -> DataFrame:
+    """Checks received copies of documents against the root of the dataset's manifest.
+
+    ``docs`` has the columns of ``documents`` and ``received_text``, the text as it
+    arrived elsewhere. Every language has a tree of its own. ``folded_root`` is what the
+    received copy gives with the document's proof; it is the root only if nothing changed.
+    """
+    digest = lambda text: merkle_manifest.record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    leaves = docs.select("doc_id", "lang", digest("text").alias("leaf"), digest("received_text").alias("received"))
+    proved = merkle_manifest.manifest(leaves, "lang", "doc_id", "leaf")
+    siblings = F.array_join(merkle_manifest.siblings(F.col("proof")), "")
+    proved = proved.select(
+        "row.doc_id", "row.leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle_manifest.folded(F.col("row.received"), F.col("proof")).alias("folded_root"),
+    )
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
