@@ -8,17 +8,23 @@ one is within half the allowed distance. Each half therefore enters the grid at
 its own cell and at every cell one step away; two halves at distance two or
 less always meet in a cell. Pairs that meet are compared bit by bit.
 
-Cells that many fingerprints share would cost the square of their size. Their
-fingerprints take another exact way: each enters a table under every value that
-differs in at most half the allowed bits. Two that meet there surely link, so
-each needs only one link to the smallest of the cell.
+Two fingerprints can meet in several cells; one of these is theirs, so that a
+pair comes up once.
+
+Large groups of near copies would still give the square of their size in links.
+Fingerprints from busy cells are therefore first put into clusters: each enters
+a table under itself and every value one bit away, and those that meet there
+need only one link to the smallest. The grid then looks for links between
+different clusters. In the busiest cells even comparing all pairs is too much;
+their fingerprints meet under all values up to half the allowed bits away
+instead, which finds every link by itself.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.fingerprints import fingerprint_column
@@ -35,20 +41,49 @@ _STEPS = [0, *(sign << (2 * segment) for segment in range(16) for sign in (1, -1
 
 
 def _grid(prints: DataFrame) -> DataFrame:
-    """Rows (cell, print): every fingerprint at its cell and the cells one step away, in both halves.
+    """Rows (cell, print, step): every fingerprint at its cell and the cells one step away, in both halves.
 
     A cell is a vector of sixteen counts from 0 to 2, packed two bits each, and
     the half's number in the lowest bit. A step out of range leaves a 3.
+    ``step`` is the place in ``_STEPS``: 0 for the own cell, then two for each segment.
     """
     low = F.lit(_LOW_BITS)
     bits = F.array(F.col("print").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned("print", 32))
     halves = prints.select("print", F.posexplode(bits).alias("half", "bits"))
     counts = F.col("bits").bitwiseAND(low) + F.shiftrightunsigned("bits", 1).bitwiseAND(low)
-    steps = F.explode(F.array(*map(F.lit, _STEPS))).alias("step")
+    steps = F.posexplode(F.array(*map(F.lit, _STEPS))).alias("step", "change")
     moved = halves.select("print", "half", counts.alias("counts")).select("*", steps)
-    moved = moved.select("print", "half", (F.col("counts") + F.col("step")).alias("at"))
+    moved = moved.select("print", "half", "step", (F.col("counts") + F.col("change")).alias("at"))
     valid = F.col("at").bitwiseAND(F.shiftrightunsigned("at", 1)).bitwiseAND(low) == 0
-    return moved.filter(valid).select((F.col("at") * 2 + F.col("half")).alias("cell"), "print")
+    return moved.filter(valid).select((F.col("at") * 2 + F.col("half")).alias("cell"), "print", "step")
+
+
+def _lower_distance(a: Column, b: Column) -> Column:
+    """Manhattan distance of the counts in the lower halves of two fingerprints.
+
+    Counts 0, 1 and 2 become the bits 00, 01 and 11, which differ in as many places as the counts do.
+    """
+
+    def unary(print_: Column) -> Column:
+        one = print_.bitwiseAND(F.lit(_LOW_BITS & ((1 << 32) - 1)))
+        other = F.shiftrightunsigned(print_, 1).bitwiseAND(F.lit(_LOW_BITS & ((1 << 32) - 1)))
+        return one.bitwiseOR(other).bitwiseOR(F.shiftleft(one.bitwiseAND(other), 1))
+
+    return F.bit_count(unary(a).bitwiseXOR(unary(b)))
+
+
+def _meet_here(a: str, b: str) -> Column:
+    """True in one of the cells where rows ``a`` and ``b`` of the grid meet.
+
+    Within a half that is the cell of ``a`` if ``b`` is at most one step away, else
+    the one where ``a`` has moved in the earlier segment. The upper half counts
+    only for pairs that do not meet in the lower one.
+    """
+    step_a, step_b = F.col(f"{a}.step"), F.col(f"{b}.step")
+    segment = lambda step: F.floor((step + 1) / 2)
+    halfway = (step_b != 0) & (step_a != step_b) & (segment(step_a) <= segment(step_b))
+    lower = F.col(f"{a}.cell") % 2 == 0
+    return ((step_a == 0) | halfway) & (lower | (_lower_distance(F.col(f"{a}.print"), F.col(f"{b}.print")) > 2))
 
 
 def _flips(bits: int) -> list[int]:
@@ -57,34 +92,46 @@ def _flips(bits: int) -> list[int]:
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def link_prints(prints: DataFrame, max_bits: int, cell_limit: int = 500) -> DataFrame:
+def _stars(prints: DataFrame, bits: int) -> DataFrame:
+    """Links (u, v) from each fingerprint to the smallest of those it meets when both change at most ``bits`` bits."""
+    around = prints.select("print", F.explode(F.array(*map(F.lit, _flips(bits)))).alias("flip"))
+    around = around.select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("near"))
+    first = around.groupBy("near").agg(F.min("print").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    met = around.join(first, "near").filter("print <> first")
+    return met.select(F.col("first").alias("u"), F.col("print").alias("v")).distinct()
+
+
+def link_prints(prints: DataFrame, max_bits: int, busy: int = 32, cell_limit: int = 500) -> DataFrame:
     """Links (u, v) that connect all fingerprints within ``max_bits`` differing bits.
 
-    ``prints`` has one column ``print`` of distinct values. Both ways together
-    reach every close pair: directly, or over other links that are just as close.
+    ``prints`` has one column ``print`` of distinct values. Every close pair is
+    linked directly, or over other links that are just as close. Cells with more
+    than ``busy`` fingerprints have these clustered first, and those with more than
+    ``cell_limit`` are searched by changed bits instead of pair by pair; the
+    components are the same whatever the limits.
     """
     if max_bits % 2 or not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be even and at most {MAX_BITS}")
     grid = _grid(prints)
-    crowded = durable(grid.groupBy("cell").count().filter(F.col("count") > cell_limit).select("cell"))
-    members = grid.join(crowded, "cell", "left_anti")
+    crowds = durable(grid.groupBy("cell").count().filter(F.col("count") > min(busy, cell_limit)))
+    members, known = grid.withColumn("cluster", F.col("print")), None
+    if not crowds.isEmpty():
+        crowded = crowds.filter(F.col("count") > cell_limit).select("cell")
+        near = durable(grid.join(crowds.select("cell"), "cell", "left_semi").select("print").distinct())
+        far = grid.join(crowded, "cell", "left_semi").select("print").distinct()
+        known = durable(_stars(near, min(1, max_bits // 2)).unionByName(_stars(far, max_bits // 2)))
+        clusters = components(known).select(F.col("node").alias("print"), F.col("root").alias("cluster"))
+        members = grid.join(crowded, "cell", "left_anti").join(durable(clusters), "print", "left")
+        members = members.withColumn("cluster", F.coalesce("cluster", "print"))
     a, b = members.alias("a"), members.alias("b")
     close = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= max_bits
-    pairs = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.print") < F.col("b.print")) & close)
+    wanted = (F.col("a.cluster") != F.col("b.cluster")) & close & _meet_here("a", "b")
+    pairs = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.print") < F.col("b.print")) & wanted)
     links = pairs.select(F.col("a.print").alias("u"), F.col("b.print").alias("v"))
-    if crowded.isEmpty():
-        return links
-    many = grid.join(crowded, "cell", "left_semi").select("print").distinct()
-    around = many.select("print", F.explode(F.array(*map(F.lit, _flips(max_bits // 2)))).alias("flip"))
-    around = around.select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("near"))
-    first = around.groupBy("near").agg(F.min("print").alias("first"))
-    stars = around.join(first, "near").filter("print <> first")
-    return links.unionByName(stars.select(F.col("first").alias("u"), F.col("print").alias("v")))
+    return links if known is None else links.unionByName(known)
 
 
-def _classes(
-    docs: DataFrame, id_col: str, text_col: str, words: int, max_bits: int, cell_limit: int = 500
-) -> DataFrame:
+def _classes(docs: DataFrame, id_col: str, text_col: str, words: int, max_bits: int) -> DataFrame:
     """(id, key, print, root, component) for every row; ``key`` is a hash of its text, ``root`` a fingerprint.
 
     Fingerprints are computed once and kept in the session's checkpoint folder.
@@ -94,7 +141,7 @@ def _classes(
         docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), fingerprint_column(text, words).alias("print"))
     )
     prints = marked.groupBy("print").agg(F.min("id").alias("first"))
-    found = durable(components(link_prints(prints.select("print"), max_bits, cell_limit)))
+    found = durable(components(link_prints(prints.select("print"), max_bits)))
     named = found.join(prints, found.node == prints.print).groupBy("root").agg(F.min("first").alias("component"))
     linked = found.join(named, "root").select(F.col("node").alias("print"), "root", "component")
     component = F.coalesce("component", "first").alias("component")
@@ -102,9 +149,7 @@ def _classes(
     return marked.join(classes, "print")
 
 
-def near_copies(
-    docs: DataFrame, id_col: str, text_col: str, words: int = 4, max_bits: int = 4, cell_limit: int = 500
-) -> DataFrame:
+def near_copies(docs: DataFrame, id_col: str, text_col: str, words: int = 4, max_bits: int = 4) -> DataFrame:
     """(id, print, component) for every row: components of texts with close fingerprints.
 
     ``component`` is the smallest id reachable over fingerprints that differ in
@@ -116,7 +161,7 @@ def near_copies(
     Equal fingerprints collapse before the search, so exact copies cost
     nothing there.
     """
-    return _classes(docs, id_col, text_col, words, max_bits, cell_limit).select("id", "print", "component")
+    return _classes(docs, id_col, text_col, words, max_bits).select("id", "print", "component")
 
 
 def one_of_each(docs: DataFrame, id_col: str, text_col: str, words: int = 4, max_bits: int = 4) -> DataFrame:

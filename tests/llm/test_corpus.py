@@ -149,11 +149,27 @@ def test_near_copies_equal_brute_force(spark):
                 parent[high] = low
     want = {p: root(p) for p in prints if any(root(o) == root(p) for o in prints if o != p)}
     table = spark.createDataFrame([(p,) for p in prints], "print long")
-    for limit in (500, 3):  # the second sends crowded cells the other way
-        links = near_copies.link_prints(table, 4, limit)
+    for busy, limit in ((10_000, 10_000), (2, 10_000), (32, 500), (2, 3)):  # no clusters, many, usual limits, crowded cells
+        links = near_copies.link_prints(table, 4, busy, limit)
         assert {r["node"]: r["root"] for r in near_copies.components(links).collect()} == want
 
 
+@pytest.mark.parametrize("bits", [2, 3])  # a tight and a loose group
+def test_links_in_a_group_stay_few(spark, bits):
+    rng = np.random.default_rng(bits)
+    prints = set()
+    while len(prints) < 400:
+        changed = sum(1 << int(b) for b in rng.choice(64, size=int(rng.integers(1, bits + 1)), replace=False))
+        prints.add(0x0F1E2D3C4B5A6978 ^ (changed & ((1 << 63) - 1)))
+    table = spark.createDataFrame([(p,) for p in prints], "print long")
+    plain = near_copies.link_prints(table, 4, 10_000, 10_000).collect()
+    close = {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4}
+    assert len(plain) == len(close) and {tuple(r) for r in plain} == close  # each pair once
+    links = near_copies.link_prints(table, 4)
+    assert links.count() < len(close) / 3
+    assert {r["root"] for r in near_copies.components(links).collect()} == {min(prints)}
+
+
 def test_near_copies_of_odd_texts(spark):
     long_text = " ".join(f"w{n}" for n in range(70_000))
     rows = [(3, "", "a"), (2, None, "a"), (9, " \n", None), (5, "Same words here now ok", "a"), (4, "same WORDS here now ok", "b"),
