@@ -61,8 +61,8 @@ def highest_quantized_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_shares(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mix takes, beside its source's size and target."""
-    docs = table(spark, folder, "documents").select("doc_id", "text", "source")
-    mixed = source_mix.mix(docs, "doc_id", "text", "source", SOURCE_WEIGHTS)
+    docs = table(spark, folder, "documents")
+    mixed = source_mix.mix(docs, "doc_id", "text", "source", SOURCE_WEIGHTS, keep=["doc_id"])
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "finish")
 
 

@@ -14,13 +14,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tokens import word_ids
 
 #: UTF-8 bytes of text packed together; a byte gives at most one token.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
+
+#: Bytes of token ids that a task hands on at once.
+BATCH_BYTES = 2 << 20
 
 #: Sequences at least this full keep their pieces.
 FULL = 0.995
@@ -66,21 +70,32 @@ def _cut(path: str, size: int, end_id: int):
     """Tokenizes documents and cuts them into pieces of at most ``size``."""
     end = int(end_id).to_bytes(WIDTH, "little")
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(path).encode
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc, text in zip(batch["id"], batch["text"]):
-                ids = encode(text or b"") + end
+                ids = encode(text.as_py() or b"") + end
                 for at in range(0, len(ids), size * WIDTH):
                     part = ids[at : at + size * WIDTH]
-                    rows.append((doc, at // WIDTH, len(part) // WIDTH, len(ids) // WIDTH, part))
-            out = pd.DataFrame(rows, columns=["id", "start", "length", "doc_tokens", "ids"])
-            yield out.astype({"id": "Int64"})
+                    rows.append((doc.as_py(), at // WIDTH, len(part) // WIDTH, len(ids) // WIDTH, part))
+                    held += len(part)
+                    if held >= BATCH_BYTES:
+                        yield _as_batch(rows)
+                        rows, held = [], 0
+            if rows:
+                yield _as_batch(rows)
 
     return pieces
 
 
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows)
+    types = [pa.int64()] * 4 + [pa.binary()]
+    names = ["id", "start", "length", "doc_tokens", "ids"]
+    return pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, types)], names=names)
+
+
 def _pack(size: int):
     """Packs one group of pieces into numbered sequences."""
 
@@ -126,6 +141,6 @@ def pack(
     size_of_text = docs.agg(F.sum(F.octet_length(text_col) + 1)).first()[0] or 0
     groups = max(1, -(-size_of_text // GROUP_BYTES))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    pieces = texts.mapInPandas(_cut(tokenizer, size, end_id), PIECE)
+    pieces = texts.mapInArrow(_cut(tokenizer, size, end_id), PIECE)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "id", "start", "ids"), F.lit(groups)))
     return dealt.groupBy("group").applyInPandas(_pack(size), PIECE + ", sequence long, offset long")

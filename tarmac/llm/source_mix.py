@@ -21,9 +21,6 @@ SPACE = r"\x20\x09-\x0D"
 #: Documents of one source that share a task when their sizes are added up.
 ROWS_PER_SLICE = 5000
 
-#: Share of its target by which a source may miss it so that its last document stays whole.
-MOST_MISSED = 0.1
-
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
@@ -63,10 +60,11 @@ def mix(
     weights: Sequence[float],
     max_repeats: int = 3,
     seed: int = 0,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every document with its place in the mix, in the order of virtual finish times.
 
-    Columns: ``row`` (the document as a struct), ``size``, ``source_size``,
+    Columns: ``row`` (a struct of the columns to ``keep``, by default all), ``size``, ``source_size``,
     ``target``, ``taken`` (words the mix takes, repeats counted) and ``finish``
     (virtual finish time of the first pass). A source whose target exceeds its
     size is served again from its start, at most ``max_repeats`` times in all.
@@ -83,7 +81,7 @@ def mix(
     slices = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / ROWS_PER_SLICE)).alias("slices")
     count = docs.agg(slices).first()["slices"]
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*(keep or ["*"])).alias("row"),
         F.col(source_col).alias("source"),
         F.col(id_col).alias("id"),
         word_count(F.col(text_col)).alias("size"),
@@ -116,31 +114,22 @@ def mix(
 def with_whole_documents(mixed: DataFrame) -> DataFrame:
     """``mix`` with the last document of each source taken whole or left, whichever ends nearer to the target.
 
-    Only a document so large that its source would miss the target by more than
-    ``MOST_MISSED`` either way is still taken in part.
+    A source can miss its target by up to half of that document; ``taken_by_source`` tells by how much.
     """
     part = F.coalesce(F.try_mod("taken", "size"), F.lit(0))
     missing = F.col("size") - part
-    nearer = F.when(missing <= part, F.col("taken") + missing).otherwise(F.col("taken") - part)
-    avoidable = (part > 0) & (F.least(part, missing) <= MOST_MISSED * F.col("target"))
-    return mixed.withColumn("taken", F.when(avoidable, nearer).otherwise(F.col("taken")))
-
+    return mixed.withColumn("taken", F.col("taken") + F.when((part > 0) & (missing <= part), missing).otherwise(-part))
 
-def taken_documents(mixed: DataFrame, text_col: str) -> DataFrame:
-    """The documents of ``mix`` as training rows: repeated as often as taken.
 
-    Returns the original columns. A document taken in part keeps its first
-    words, with the white space between them; all other texts stay unchanged.
-    """
-    whole = F.floor(F.col("taken") / F.col("size")).cast("int")
-    rest = F.col("taken") % F.col("size")
-    passes = F.concat(
-        F.array_repeat(F.col("size"), whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>"))
+def taken_by_source(mixed: DataFrame, source_col: str) -> DataFrame:
+    """(source, source_size, target, taken): how near each source comes to its target."""
+    return mixed.groupBy(F.col("row")[source_col].alias("source")).agg(
+        F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.sum("taken").alias("taken")
     )
-    rows = mixed.filter("taken > 0").select("row", "size", F.explode(passes).alias("words"))
-    # each piece is a word with the white space after it
-    pieces = F.split(F.col("row")[text_col], f"(?<=[{SPACE}])(?=[^{SPACE}])")
-    leading = F.when(F.col("row")[text_col].rlike(f"^[{SPACE}]"), 1).otherwise(0)
-    cut = F.rtrim(F.array_join(F.slice(pieces, F.lit(1), (F.col("words") + leading).cast("int")), ""))
-    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row")[text_col])
-    return rows.select(F.col("row").withField(text_col, text).alias("row")).select("row.*")
+
+
+def taken_documents(mixed: DataFrame) -> DataFrame:
+    """The documents of ``mix`` as training rows, whole and as often as taken, with their original columns."""
+    times = F.coalesce(F.try_divide("taken", "size"), F.lit(0)).cast("int")
+    whole = with_whole_documents(mixed).select("row", F.explode(F.array_repeat(F.lit(1), times)))
+    return whole.select("row.*")

@@ -14,8 +14,11 @@ from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
-#: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 250_000
+#: Bytes of words that a Python worker remembers before it starts afresh.
+REMEMBERED = 24 << 20
+
+#: What a word takes in memory beside its letters and ids.
+ENTRY = 300
 
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
@@ -50,7 +53,7 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.held = Tokenizer.from_file(path), 0
         self.pieces = _PieceIds(self.tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
@@ -65,13 +68,15 @@ class WordIds(dict):
         else:
             ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         self[word] = ids
+        self.held += len(word) + len(ids) + ENTRY
         return ids
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole UTF-8 text."""
-        if len(self) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.clear()
             self.pieces.clear()
+            self.held = 0
         return b"".join(map(self.__getitem__, text.split()))
 
 

@@ -222,23 +222,36 @@ def test_source_mix_meets_its_targets(spark):
         assert target[s] == pytest.approx(share[s]) and abs(taken[s] - share[s]) <= 1
     again = source_mix.mix(docs.repartition(3), "doc_id", "text", "source", (5, 2, 1))
     assert {(r[0], r[1]) for r in again.select("row.doc_id", "taken").collect()} == {(r["doc_id"], r["taken"]) for r in got}
-    rows_out = source_mix.taken_documents(mixed, "text")
+    rows_out = source_mix.taken_documents(mixed)
     assert rows_out.columns == docs.columns
-    assert sum(len(r["text"].split()) for r in rows_out.collect()) == sum(taken.values())
+    report = source_mix.taken_by_source(source_mix.with_whole_documents(mixed), "source").collect()
+    assert sum(len(r["text"].split()) for r in rows_out.collect()) == sum(r["taken"] for r in report)
+    assert all(abs(r["taken"] - r["target"]) <= 30.5 for r in report)  # half of the longest text
     assert source_mix.mix(docs.limit(0), "doc_id", "text", "source", (5, 2, 1)).count() == 0
 
 
-def test_mixed_documents_stay_whole_unless_too_large(spark):
+def test_mixed_documents_stay_whole(spark):
     sizes = {"a": [7] * 200, "b": [11] * 150, "c": [5000]}
     rows = [(f"{s}{i} " + "w " * (n - 1), s) for s, many in sizes.items() for i, n in enumerate(many)]
     docs = spark.createDataFrame([(i, t, s, 1, "x") for i, (t, s) in enumerate(rows)], DOCS)
     mixed = source_mix.mix(docs, "doc_id", "text", "source", (5, 2, 1))
-    target = {r["source"]: r["target"] for r in mixed.select("row.source", "target").distinct().collect()}
-    taken = source_mix.taken_documents(source_mix.with_whole_documents(mixed), "text").collect()
-    words = {s: sum(len(r["text"].split()) for r in taken if r["source"] == s) for s in sizes}
-    assert {r["text"] for r in taken if r["source"] != "c"} <= {text for text, _ in rows}
-    assert all(abs(words[s] - target[s]) <= sizes[s][0] / 2 + 1 for s in "ab")
-    assert abs(words["c"] - target["c"]) <= 1 and words["c"] < 5000  # neither 0 nor 5000 words are near
+    taken = source_mix.taken_documents(mixed)
+    assert taken.join(docs, ["doc_id", "text"], "left_anti").isEmpty()
+    for row in source_mix.taken_by_source(source_mix.with_whole_documents(mixed), "source").collect():
+        assert abs(row["taken"] - row["target"]) <= sizes[row["source"]][0] / 2 + 1
+
+
+@pytest.mark.parametrize("share", [1.0, 0.0])
+def test_pipeline_on_odd_and_on_no_documents(spark, data_root, tmp_path, share):
+    for name in ("documents", "labels"):
+        jobs.table(spark, f"{data_root}/odd", name).filter(F.lit(share) > 0).write.parquet(f"{tmp_path}/{name}.parquet")
+    docs = jobs.table(spark, str(tmp_path), "documents")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.isEmpty() == (share == 0)
+    pieces = packed.groupBy("doc_id").agg(F.sum("length").alias("length"), F.max("doc_tokens").alias("tokens")).collect()
+    assert all(row["length"] % row["tokens"] == 0 for row in pieces)  # every document whole, once or repeated
+    toxic = jobs.toxicity_scores(spark, str(tmp_path)).filter("predicted = 1")
+    assert toxic.isEmpty() == (share == 0) and packed.join(toxic, "doc_id").isEmpty()
 
 
 def test_pipeline_mixes_whole_documents(spark, data_root):
