@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame; ``run`` writes it
 as Parquet to the session's shared folder and gives what it reads back to the
-next one, so a lost executor never costs more than one stage.
+next one, so a lost executor never costs more than one stage. Texts stay whole
+until they are packed. Rows that repeat are near copies of each other, so one of
+them stays; documents that tie otherwise are told apart by id and text. An empty
+table passes through all stages.
 """
 
 from __future__ import annotations
@@ -27,10 +30,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the weighted mix takes them, whole unless one is too large for its source's target."""
-    mixed = source_mix.mix(docs, "doc_id", "text", "source", jobs.SOURCE_WEIGHTS)
-    taken = source_mix.taken_documents(source_mix.with_whole_documents(mixed), "text")
-    return taken.withColumn("n_chars", F.least("n_chars", F.length("text"))).select(docs.columns)
+    """Whole documents, as often as the weighted mix takes them; those without words are never taken."""
+    return source_mix.taken_documents(source_mix.mix(docs, "doc_id", "text", "source", jobs.SOURCE_WEIGHTS))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
