@@ -58,18 +58,21 @@ def decode_messages(
     """
     keep = list(keep)
     text = F.col(value).cast("string")
+    # The parser stops after one value. Text after an object shows only inside an array that
+    # must end with the body's own hash, which a body cannot bring itself.
+    seal = F.xxhash64(F.col(value))
     parsed = messages.select(
         *keep,
         F.col(value).alias("_value"),
         (F.col(value).isNull() | (F.octet_length(F.col(value)) == 0)).alias("_empty"),
         F.try_variant_get(
-            F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",0]")))),
+            F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))),
             "$", "array<variant>",
         ).alias("_values"),
+        seal.alias("_seal"),
     ).select(
         *keep, "_value", "_empty",
-        # the parser stops after one value, so text after an object shows only inside an array
-        F.when(F.size("_values") == 2, F.try_variant_get(F.get("_values", F.lit(0)), "$", "map<string,variant>")).alias("_body"),
+        F.when((F.size("_values") == 2) & F.try_variant_get(F.get("_values", F.lit(1)), "$", "bigint").eqNullSafe(F.col("_seal")), F.try_variant_get(F.get("_values", F.lit(0)), "$", "map<string,variant>")).alias("_body"),
     )
     keyed = parsed.select(
         *keep, "_value", "_empty", "_body",

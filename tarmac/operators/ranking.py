@@ -56,3 +56,26 @@ def consecutive_index(df: DataFrame, order: Sequence[Column], name: str = "index
         .withColumn(name, F.col("_offset") + F.col("_pos"))
         .drop("_id", "_part", "_pos", "_offset")
     )
+
+
+def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], values: Sequence[str]) -> DataFrame:
+    """``df`` with ``<value>_through``, the sum up to a row in ``order``, and ``<value>_total``, that of its group.
+
+    Rows of a group must differ in ``order``. They are range-partitioned by it, and each
+    partition adds up its own piece after the totals of the pieces before it, so a group
+    that holds most rows is never sorted in one task. The partitioned rows are
+    checkpointed, so that both steps see the same pieces.
+    """
+    pieces = durable(df.repartitionByRange(*group_cols, *order).withColumn("_part", F.spark_partition_id()))
+    sums = pieces.groupBy("_part", *group_cols).agg(*[F.sum(v).alias(v) for v in values])
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(
+        "_part", *group_cols,
+        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}") for v in values],
+        *[F.sum(v).over(group).alias(f"{v}_total") for v in values],
+    )
+    within = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = pieces.join(starts, ["_part", *group_cols])
+    through = {f"{v}_through": F.col(f"_{v}") + F.sum(v).over(within) for v in values}
+    return joined.withColumns(through).drop("_part", *[f"_{v}" for v in values])

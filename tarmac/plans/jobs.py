@@ -13,19 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import encoding, evaluation, feed, features, splitting
+from tarmac.operators import calendar, causes, encoding, evaluation, feed, features, forecast, splitting, thresholds, validation
 from tarmac.plans.analysis import DelayAnalysis, analysis_without_leak
 from tarmac.plans import flows
 from tarmac.session import run_dir
 from tarmac.sources.store import Store, VersionedTable
 from tarmac.sources.tables import FEED_TABLE, SCORES_TABLE, STATS_TABLE, STORE_TABLE, read_table, table_path
 from tarmac.sources.topic import Topic
-from tarmac.streaming import ingest, scoring
+from tarmac.streaming import ingest, live_tables, scoring
 
 
 #: Files of a file-backed topic that one micro-batch takes.
 TOPIC_FILES = 64
 
+#: Forecasts are made for this month and later ones (January 2020); older outcomes train the model.
+FORECAST_SINCE = 2020 * 12
+
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STATS_TABLE)
@@ -95,6 +98,10 @@ def calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration_by_run(_scores(spark, data_dir))
 
 
+def decision_threshold_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return thresholds.decision_threshold_by_run(_scores(spark, data_dir))
+
+
 def model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.model_scoreboard(_scores(spark, data_dir))
 
@@ -149,6 +156,49 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.label_balance(_split(spark, data_dir))
 
 
+# ---- the export along calendar, causes and rules ---------------------------------
+
+def unusual_delay_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.unusual_delay_months(_stats(spark, data_dir))
+
+
+def missing_airport_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.missing_airport_months(_stats(spark, data_dir), _decoded_feed(spark, data_dir))
+
+
+def delay_causes_by_airport_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return causes.delay_causes_by_airport_year(_stats(spark, data_dir))
+
+
+def carrier_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return causes.carrier_share_by_airport(_stats(spark, data_dir))
+
+
+def validate_statistics_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write sound rows to ``clean``, bad ones with all their columns to ``quarantine`` and their
+    number per rule to ``counts``, in one folder; returns the bad rows' keys and broken rules."""
+    work = run_dir(spark, "validation")
+    checked = validation.with_broken_rules(_stats(spark, data_dir)).persist()  # written twice, checked once
+    try:
+        checked.filter(F.size("broken_rules") == 0).drop("broken_rules").write.parquet(f"{work}/clean")
+        checked.filter(F.size("broken_rules") > 0).write.parquet(f"{work}/quarantine")
+    finally:
+        checked.unpersist()
+    bad = spark.read.parquet(f"{work}/quarantine")
+    validation.rows_per_rule(bad).write.parquet(f"{work}/counts")
+    return bad.select("airport_code", "time_label", "broken_rules")
+
+
+def forecast_next_month_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts from the saved model; its accuracy on known outcomes is written beside it, in ``skill``."""
+    work = run_dir(spark, "forecast")
+    rows = forecast.forecast_rows(_stats(spark, data_dir))
+    model = forecast.train(rows, FORECAST_SINCE, f"{work}/model")
+    found = forecast.forecasts(rows, model, FORECAST_SINCE)
+    forecast.skill(found).write.parquet(f"{work}/skill")
+    return found.drop("was_delayed")
+
+
 # ---- encoders and models -------------------------------------------------------
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +367,20 @@ def stream_upsert_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFra
     return target.read(spark)
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = run_dir(spark, "stream-health")
+    target = VersionedTable(f"{work}/days")
+    live_tables.stream_feed_health(spark, feed_topic(spark, data_dir), target, f"{work}/checkpoint", TOPIC_FILES)
+    return target.read(spark)
+
+
+def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = run_dir(spark, "stream-alerts")
+    target = VersionedTable(f"{work}/alerts")
+    live_tables.stream_delay_alerts(spark, feed_topic(spark, data_dir), target, f"{work}/checkpoint", TOPIC_FILES)
+    return target.read(spark)
+
+
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     with _analysis(spark, data_dir) as analysis:
         encoders, classifier = analysis.encoders, analysis.model("logistic_regression")

@@ -4,7 +4,7 @@ Each runs over the Parquet tables registered as views under their table
 names. They are kept beside the code of their jobs and collected here.
 """
 
-from tarmac.operators import encoding, evaluation, features, feed, splitting
+from tarmac.operators import calendar, causes, encoding, evaluation, features, feed, splitting, thresholds, validation
 
 ORACLES = {
     "accuracy_by_run": evaluation.ACCURACY_BY_RUN_SQL,
@@ -18,6 +18,11 @@ ORACLES = {
     "prediction_sample": evaluation.PREDICTION_SAMPLE_SQL,
     "calibration_by_run": evaluation.CALIBRATION_BY_RUN_SQL,
     "model_scoreboard": evaluation.MODEL_SCOREBOARD_SQL,
+    "decision_threshold_by_run": thresholds.DECISION_THRESHOLD_BY_RUN_SQL,
+    "unusual_delay_months": calendar.UNUSUAL_DELAY_MONTHS_SQL,
+    "delay_causes_by_airport_year": causes.DELAY_CAUSES_BY_AIRPORT_YEAR_SQL,
+    "carrier_share_by_airport": causes.CARRIER_SHARE_BY_AIRPORT_SQL,
+    "validate_statistics_export": validation.VALIDATE_STATISTICS_EXPORT_SQL,
     "delay_features": features.DELAY_FEATURES_SQL,
     "clean_feature_rows": features.CLEAN_FEATURE_ROWS_SQL,
     "delayed_airport_months": features.DELAYED_AIRPORT_MONTHS_SQL,

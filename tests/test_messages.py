@@ -61,6 +61,9 @@ def test_stream_fields_use_32_bit_totals(spark):
         ('{"a_b":1} trash', None, None, "not_json"),
         ('{"a_b":1}{"a_b":2}', None, None, "not_json"),
         ('{"a_b":1},{"a_b":2}', None, None, "not_json"),
+        ('{"a_b":1},0] junk', None, None, "not_json"),
+        ('{"a_b":1},0]', None, None, "not_json"),
+        ('{"a_b":1}]', None, None, "not_json"),
         ("not json", None, None, "not_json"),
         ("[1]", None, None, "not_json"),
         ("", None, None, "empty"),
