@@ -101,15 +101,16 @@ def weighted_average(cells: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return cells.select(*group_cols, *[avg[k].alias(k) for k in ("precision", "recall", "f1")])
 
 
-def classification_report(cells: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def classification_report(cells: DataFrame, group_cols: Sequence[str], total: Column | None = None) -> DataFrame:
     """Five rows per group: '0', '1', 'accuracy', 'macro avg', 'weighted avg'.
 
     The accuracy row carries the accuracy in the F1 column with 0 precision
-    and recall; the three summary rows give all scored rows as support.
+    and recall; the three summary rows give ``total`` as support, by default all
+    scored rows.
     """
     m = M.class_metrics(*_cells())
     macro, weighted = M.macro_average(m), M.weighted_average(m)
-    total = F.col("scored_rows")
+    total = F.col("scored_rows") if total is None else total
 
     def row(name: str, p: Column, r: Column, f: Column, s: Column) -> Column:
         return F.struct(

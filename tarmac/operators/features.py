@@ -66,13 +66,15 @@ def is_complete(df: DataFrame, columns: list[str] = MODEL_COLUMNS) -> Column:
     return out
 
 
-def clean_feature_rows(features: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Feature rows with none of the nine model columns NULL or NaN.
+def clean_feature_rows(
+    features: DataFrame, observation: Observation | None = None, columns: list[str] = MODEL_COLUMNS
+) -> DataFrame:
+    """Feature rows with none of ``columns`` (by default the nine model columns) NULL or NaN.
 
     When ``observation`` is given, the number of kept rows is recorded as
     ``kept_rows`` while the result is computed, without a separate count job.
     """
-    kept = features.filter(is_complete(features))
+    kept = features.filter(is_complete(features, columns))
     if observation is not None:
         kept = kept.observe(observation, F.count(F.lit(1)).alias("kept_rows"))
     return kept

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.messages import decode_messages
+from tarmac.functions.months import month_number
 from tarmac.operators.features import delay_features
-from tarmac.schema import ANALYSIS_FIELDS, STREAM_COLUMNS, STREAM_FIELDS
+from tarmac.schema import ANALYSIS_COLUMNS, ANALYSIS_FIELDS, STREAM_COLUMNS, STREAM_FIELDS
 
 POSITION = ["partition", "offset", "timestamp"]
 SNAPSHOT_KEY = ["airport_code", "time_label"]
@@ -165,6 +166,45 @@ def store_quality_audit(stored: DataFrame) -> DataFrame:
     )
 
 
+def compact_store(stored: DataFrame) -> DataFrame:
+    """The document store without empty documents, and with only the newest document per airport and month.
+
+    An ``_id`` starts with its time of creation, so the greatest one is the newest; it
+    stays even if an older document says more. Documents that lack a code or label
+    but hold another field all stay.
+    """
+    key = ["Airport_Code", "Time_Label"]
+    rest = [c for c in stored.columns if c not in key and c != "_id"]
+    keyed = F.col(key[0]).isNotNull() & F.col(key[1]).isNotNull()
+    newest = stored.filter(keyed).groupBy(*key).agg(F.max(F.struct("_id", *rest)).alias("newest"))
+    filled = F.coalesce(*[F.col(c).cast("string") for c in STREAM_COLUMNS]).isNotNull()
+    return newest.select(*key, "newest.*").select(*stored.columns).unionByName(stored.filter(~keyed & filled))
+
+
+def dropped_documents(stored: DataFrame) -> DataFrame:
+    """How many documents ``compact_store`` drops as empty and as outdated."""
+    pair = F.when(F.col("Airport_Code").isNotNull() & F.col("Time_Label").isNotNull(), F.struct("Airport_Code", "Time_Label"))
+    filled = F.coalesce(*[F.col(c).cast("string") for c in STREAM_COLUMNS])
+    return stored.agg(
+        F.count_if(filled.isNull()).alias("empty"), (F.count(pair) - F.count_distinct(pair)).alias("outdated")
+    )
+
+
+def stored_statistics(stored: DataFrame) -> DataFrame:
+    """Stored documents as statistics rows; counters that the store never kept are null."""
+    own = {
+        "airport_code": "Airport_Code", "time_label": "Time_Label", "statistics_carriers_names": "Statistics_Carriers_Names",
+        "statistics_flights_total": "Statistics_Flights_Total",
+        "statistics_minutes_delayed_total": "Statistics_Minutes_Delayed_Total",
+    }
+    lacking = [c for c in ANALYSIS_COLUMNS if c.startswith("statistics_") and c not in own]
+    return stored.select(
+        *[F.col(source).alias(name) for name, source in own.items()],
+        (month_number(F.col("Time_Label")) % 12 + 1).alias("time_month"),
+        *[F.lit(None).cast("bigint").alias(c) for c in lacking],
+    )
+
+
 def reconcile_feed_with_stats(stats: DataFrame, decoded: DataFrame) -> DataFrame:
     """Per airport and month, whether the latest feed snapshot agrees with the
     export's flight and minute totals.
@@ -316,8 +356,10 @@ def upsert_store(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
 __all__ = [
     "bad_message_counts",
     "bad_messages",
+    "compact_store",
     "decode_analysis_fields",
     "decode_stream_fields",
+    "dropped_documents",
     "features_from_snapshot",
     "feed_delivery_lag",
     "latest_snapshot",
@@ -326,6 +368,7 @@ __all__ = [
     "redelivered_messages",
     "store_quality_audit",
     "store_vs_feed_gaps",
+    "stored_statistics",
     "upsert_store",
 ]
 
@@ -339,6 +382,14 @@ GROUP BY "partition", "key", "value", "timestamp"
 HAVING count(*) >= 2
 """
 
+COMPACT_DOCUMENT_STORE_SQL = """
+SELECT * FROM stored_records s
+WHERE coalesce(Airport_Code, Airport_Name, Time_Label, Statistics_Flights_Total::VARCHAR,
+               Statistics_Minutes_Delayed_Total::VARCHAR, Statistics_Carriers_Names) IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stored_records n
+                  WHERE n.Airport_Code = s.Airport_Code AND n.Time_Label = s.Time_Label AND n._id > s._id)
+"""
+
 STORE_QUALITY_AUDIT_SQL = """
 WITH d AS (
   SELECT *, Airport_Code IS NULL AND Airport_Name IS NULL AND Time_Label IS NULL

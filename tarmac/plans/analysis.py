@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import encoding, evaluation, models
 from tarmac.operators.features import clean_feature_rows, delay_features
 from tarmac.operators.splitting import TEST, TRAIN, enforce_gate, hash_split, min_rows_gate
-from tarmac.schema import CLASSIFIERS, VECTOR_SLOTS
+from tarmac.schema import CLASSIFIERS, MODEL_COLUMNS, VECTOR_SLOTS
 from tarmac.session import run_dir
 
 MODEL_NAMES = ("logistic_regression", "random_forest", "decision_tree_regression")
@@ -38,6 +38,7 @@ class DelayAnalysis:
         train_fraction: float = 0.7,
         minimum_rows: int = 1000,
         slots: Sequence[str] = VECTOR_SLOTS,
+        required: Sequence[str] = MODEL_COLUMNS,
         check_gate: bool = True,
         model_dir: str | None = None,
     ):
@@ -48,7 +49,7 @@ class DelayAnalysis:
         self.slots = list(slots)
         self.model_dir = model_dir or run_dir(stats.sparkSession, "models")
         self._models: dict[str, object] = {}
-        self.clean = clean_feature_rows(self.features)
+        self.clean = clean_feature_rows(self.features, columns=list(required))
         self.split = hash_split(self.clean, seed=seed, train_fraction=train_fraction)
         self.train = self.split.filter(F.col("split") == TRAIN)
         self.test = self.split.filter(F.col("split") == TEST)
@@ -141,6 +142,36 @@ class DelayAnalysis:
     def classification_reports(self) -> DataFrame:
         return evaluation.classification_report(self._classifier_cells(), ["model"])
 
+    def test_report(self) -> DataFrame:
+        """One table for all models: five report rows per classifier and the regressor's rmse.
+
+        Classes are supported by their scored test rows, all other rows by the test rows
+        before encoding, so that rows with unseen categories show as the difference.
+        """
+        test_rows = F.lit(self.test.count()).cast("bigint")
+        none = F.lit(None).cast("double")
+        columns = ["model", "row_name", "precision", "recall", "f1", "rmse", "support"]
+        classes = evaluation.classification_report(self._classifier_cells(), ["model"], test_rows).withColumn("rmse", none)
+        name = "decision_tree_regression"
+        regressor = self.measures.select(
+            F.lit(name).alias("model"), F.lit("rmse").alias("row_name"), none.alias("precision"), none.alias("recall"),
+            none.alias("f1"), f"{name}.rmse", test_rows.alias("support"),
+        )
+        return classes.select(columns).unionByName(regressor)
+
+    def prediction_samples(self, n: int = 10) -> DataFrame:
+        """The same ``n`` first scored test rows for each classifier, with actual and predicted delay."""
+        order = ["origin_airport", F.asc_nulls_last("time_label"), "carrier_flight_id", "is_delayed"]
+        rows = self.encoded_test.orderBy(*order).limit(n)
+        out = None
+        for name in CLASSIFIERS:
+            part = self.scored(name, rows).select(
+                F.lit(name).alias("model"), F.col("is_delayed").alias("actual"), F.col("prediction").alias("predicted"),
+                (F.col("prediction") == F.col("is_delayed")).alias("correct"), "origin_airport", "time_label", "carrier_flight_id",
+            )
+            out = part if out is None else out.unionByName(part)
+        return out
+
     def write_reports(self, names: Sequence[str] | None = None) -> str:
         """Writes the test reports of the named models (default: all); returns their folder.
 

@@ -9,13 +9,18 @@ stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.messages import encode_json
+from tarmac.operators.feed import compact_store, stored_statistics
 from tarmac.plans.analysis import DelayAnalysis
 from tarmac.schema import ANALYSIS_COLUMNS, HEADER_OF, canonical_names, declared_type
+from tarmac.session import run_dir
+from tarmac.sources.csv import read_stats_with_fallback
 from tarmac.sources.store import Store, read_store
 from tarmac.sources.topic import Topic, publish, read_batch
 from tarmac.streaming.ingest import ingest_analysis_fields
@@ -90,10 +95,40 @@ def end_to_end(spark: SparkSession, stats: DataFrame, topic: Topic, store: Store
     """Publish the statistics, ingest the topic into the store, read the stored
     records back and run the delay analysis on them; returns its summary.
 
-    Topic and store may be Kafka and MongoDB or folders of files.
+    Confusion matrices, classification reports and the rmse are written beside
+    the models. Topic and store may be Kafka and MongoDB or folders of files.
     """
     publish_stats(stats, topic)
     ingest_analysis_fields(spark, topic, store, checkpoint)
     stored = read_store(spark, store).filter(~F.col("corrupt"))
     with DelayAnalysis(stored) as analysis:
+        analysis.write_reports()
         return analysis.summary()
+
+
+def analyse_export(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The delay analysis of a CSV export, from the first of ``locations`` that has one.
+
+    Only a missing location is passed over. Fewer than 1000 rows or an empty training
+    split stop the analysis. The typed rows are kept as Parquet, so the text is parsed
+    once; all reports are written beside the models, and the test report is returned.
+    """
+    place = f"{run_dir(spark, 'export')}/statistics"
+    read_stats_with_fallback(spark, locations).write.parquet(place)
+    with DelayAnalysis(spark.read.parquet(place)) as analysis:
+        analysis.write_reports()
+        return analysis.test_report()
+
+
+def analyse_store(stored: DataFrame) -> DataFrame:
+    """The delay analysis of a document store, on the model inputs that its fields allow.
+
+    Returns one row per model; reports are written beside the models.
+    """
+    slots = ["origin_index", "carrier_index", "avg_delay_per_flight", "month_feature"]
+    required = ["origin_airport", "carrier_flight_id", "delay_minutes_target", "avg_delay_per_flight", "month_feature"]
+    stats = stored_statistics(compact_store(stored))
+    with DelayAnalysis(stats, slots=slots, required=required, check_gate=False) as analysis:
+        analysis.write_reports()
+        clean_rows = F.lit(analysis.clean.count()).alias("clean_rows")
+        return analysis.summary().select("model", clean_rows, "test_rows", "scored_rows", "accuracy", "rmse")

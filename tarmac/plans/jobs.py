@@ -275,6 +275,15 @@ def analysis_classification_reports(spark: SparkSession, data_dir: str) -> DataF
         return a.classification_reports()
 
 
+def analysis_prediction_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    with _analysis(spark, data_dir, check_gate=True) as a:
+        return a.prediction_samples()
+
+
+def analyse_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.analyse_store(read_table(spark, data_dir, STORE_TABLE))
+
+
 # ---- feed and store -----------------------------------------------------------
 
 def _decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +310,15 @@ def store_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.store_quality_audit(read_table(spark, data_dir, STORE_TABLE))
 
 
+def compact_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the compacted store as a new version, and beside it how many documents were dropped and why."""
+    work, stored = run_dir(spark, "compact-store"), read_table(spark, data_dir, STORE_TABLE)
+    table = VersionedTable(f"{work}/store")
+    version = table.write(feed.compact_store(stored))
+    feed.dropped_documents(stored).write.parquet(f"{work}/dropped")
+    return table.read(spark, version)
+
+
 def store_vs_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.store_vs_feed_gaps(read_table(spark, data_dir, STORE_TABLE), latest_feed_snapshot(spark, data_dir))
 

@@ -34,6 +34,7 @@ ORACLES = {
     "category_index": encoding.CATEGORY_INDEX_SQL,
     "unseen_category_test_rows": encoding.UNSEEN_CATEGORY_TEST_ROWS_SQL,
     "scaler_fit_statistics": encoding.SCALER_FIT_STATISTICS_SQL,
+    "compact_document_store": feed.COMPACT_DOCUMENT_STORE_SQL,
     "redelivered_messages": feed.REDELIVERED_MESSAGES_SQL,
     "store_quality_audit": feed.STORE_QUALITY_AUDIT_SQL,
 }
