@@ -36,6 +36,9 @@ MAX_BITS = 4
 
 _LOW_BITS = 0x5555555555555555
 
+#: Times the average of random fingerprints that a cell may hold without counting as busy.
+CHANCE = 3
+
 #: Changes of a packed count vector that alter no count, or one count by one.
 _STEPS = [0, *(sign << (2 * segment) for segment in range(16) for sign in (1, -1))]
 
@@ -101,22 +104,34 @@ def _stars(prints: DataFrame, bits: int) -> DataFrame:
     return met.select(F.col("first").alias("u"), F.col("print").alias("v")).distinct()
 
 
+def _by_chance(cell: Column, prints: int) -> Column:
+    """How many of ``prints`` random fingerprints a cell holds on average.
+
+    Two random bits add up to 1 half of the time, and to 0 or 2 a quarter each. The
+    cells one step away send their fingerprints too.
+    """
+    other = 16 - F.bit_count(F.shiftright(cell, 1).bitwiseAND(F.lit(_LOW_BITS)))  # segments whose count is not 1
+    return prints * F.pow(F.lit(2.0), -16 - other) * (17 + other)
+
+
 def link_prints(prints: DataFrame, max_bits: int, busy: int = 32, cell_limit: int = 500) -> DataFrame:
     """Links (u, v) that connect all fingerprints within ``max_bits`` differing bits.
 
     ``prints`` has one column ``print`` of distinct values. Every close pair is
-    linked directly, or over other links that are just as close. Cells with more
-    than ``busy`` fingerprints have these clustered first, and those with more than
-    ``cell_limit`` are searched by changed bits instead of pair by pair; the
+    linked directly, or over other links that are just as close. Cells with ``busy``
+    fingerprints more than chance gives have these clustered first, and those with
+    ``cell_limit`` more are searched by changed bits instead of pair by pair; the
     components are the same whatever the limits.
     """
     if max_bits % 2 or not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be even and at most {MAX_BITS}")
     grid = _grid(prints)
-    crowds = durable(grid.groupBy("cell").count().filter(F.col("count") > min(busy, cell_limit)))
+    surplus = F.col("count") - CHANCE * _by_chance(F.col("cell"), prints.count())
+    cells = grid.groupBy("cell").count().select("cell", surplus.alias("surplus"))
+    crowds = durable(cells.filter(F.col("surplus") > min(busy, cell_limit)))
     members, known = grid.withColumn("cluster", F.col("print")), None
     if not crowds.isEmpty():
-        crowded = crowds.filter(F.col("count") > cell_limit).select("cell")
+        crowded = crowds.filter(F.col("surplus") > cell_limit).select("cell")
         near = durable(grid.join(crowds.select("cell"), "cell", "left_semi").select("print").distinct())
         far = grid.join(crowded, "cell", "left_semi").select("print").distinct()
         known = durable(_stars(near, min(1, max_bits // 2)).unionByName(_stars(far, max_bits // 2)))
