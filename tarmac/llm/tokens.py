@@ -15,7 +15,7 @@ from unicodedata import is_normalized
 from tokenizers import Tokenizer
 
 #: Bytes of words that a Python worker remembers before it starts afresh.
-REMEMBERED = 24 << 20
+REMEMBERED = 96 << 20
 
 #: What a word takes in memory beside its letters and ids.
 ENTRY = 300
