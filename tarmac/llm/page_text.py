@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -24,14 +25,16 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.labelled_pages import PAGES
 
-#: Elements that stay inside the line of text around them.
+#: Elements that stay inside the line of text around them; the last two lines are those of formulas.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 
 #: Elements whose content is never shown as text, with everything in them.
-HIDDEN = "script|style|noscript|template|title|iframe|object|svg|canvas|audio|video|math"
+HIDDEN = "script|style|noscript|template|title|iframe|object|svg|canvas|audio|video|annotation-xml|annotation"
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,7 +49,7 @@ SCOPES = frozenset("ul ol dl table select html body".split())
 _MARKUP = re.compile(
     r"<!--(?:.*?-->|.*)|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     rf"|<({HIDDEN})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*>|(<[!?/a-zA-Z][^>]*)\Z",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"(class|id|role|data-main)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?(?=\s|/|$)", re.I)
@@ -80,11 +83,22 @@ class Page:
 
 
 def parse(source: str) -> Page:
-    """Reads a page as browsers do where it matters for text: missing end tags are implied."""
+    """Reads a page as browsers do where it matters for text: missing end tags are implied.
+
+    Open elements are looked up by tag, so that elements without end tags, and end
+    tags without elements, cost no more than others.
+    """
     page, at = Page(), 0
-    stack: list[tuple[str, int]] = [("html", 0)]  # open elements; inline ones carry their block's number
+    stack: list[tuple[str, int]] = []  # open elements; inline ones carry their block's number
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands in the stack
+    blocks: list[int] = []  # where the block elements stand
     run: list[str] = []
-    links = 0
+
+    def begin(tag: str, node: int) -> None:
+        places[tag].append(len(stack))
+        if tag not in INLINE:
+            blocks.append(len(stack))
+        stack.append((tag, node))
 
     def end_block() -> None:
         text = " ".join("".join(run).split())
@@ -98,29 +112,31 @@ def parse(source: str) -> Page:
             run.append(text)
             node, size = page.nodes[stack[-1][1]], len(text.strip())
             node.text += size
-            node.linked += size if links else 0
+            node.linked += size if places["a"] else 0
 
     def close(place: int) -> None:
-        nonlocal links
-        if any(tag not in INLINE for tag, _ in stack[place:]):
+        if blocks[-1] >= place:
             end_block()
-        links -= sum(tag == "a" for tag, _ in stack[place:])
-        del stack[place:]
+        while len(stack) > place:
+            tag, _ = stack.pop()
+            places[tag].pop()
+            if tag not in INLINE:
+                blocks.pop()
 
+    begin("html", 0)
     for found in _MARKUP.finditer(source):
         add(source[at : found.start()])
         at = found.end()
-        ends, tag, attributes = found[2], found[3], found[4]
+        ends, tag, attributes, unfinished = found[2], found[3], found[4], found[5]
         if tag is None:
+            add(unfinished or "")
             continue
         tag = tag.lower()
         if ends:
-            for place in range(len(stack) - 1, 0, -1):
-                if stack[place][0] == tag:
-                    close(place)
-                    break
-                if tag in INLINE and stack[place][0] not in INLINE:
-                    break  # an inline end tag does not close blocks
+            # an inline end tag does not close blocks, and nothing closes the page itself
+            least = blocks[-1] if tag in INLINE else 0
+            if places[tag] and places[tag][-1] > least:
+                close(places[tag][-1])
             continue
         if tag in ("html", "br") or tag in VOID:
             if tag not in INLINE:
@@ -129,17 +145,16 @@ def parse(source: str) -> Page:
                 run.append(" " if tag == "br" else "")
             continue
         if tag in INLINE:
-            stack.append((tag, stack[-1][1]))
-            links += tag == "a"
+            begin(tag, stack[-1][1])
             continue
-        ended = next((like for like in SIBLINGS if tag in like), {"p"})
-        for place in range(len(stack) - 1, 0, -1):
-            if stack[place][0] in ended or stack[place][0] == "p":
-                close(place)
-                if "p" in ended:
-                    break
-            elif stack[place][0] in SCOPES or "p" in ended and stack[place][0] not in INLINE:
-                break
+        like = next((like for like in SIBLINGS if tag in like), None)
+        if like:
+            scope = max(places[outer][-1] for outer in SCOPES if places[outer])
+            after = [(places[t], bisect_right(places[t], scope)) for t in like | {"p"}]
+            if inside := [where[first] for where, first in after if first < len(where)]:
+                close(min(inside))
+        elif stack[blocks[-1]][0] == "p":
+            close(blocks[-1])
         end_block()
         node = Node(tag, stack[-1][1])
         if attributes:
@@ -152,7 +167,7 @@ def parse(source: str) -> Page:
                     words.update(word.lower() for word in _WORD.findall(value))
             node.words = frozenset(words)
         page.nodes.append(node)
-        stack.append((tag, len(page.nodes) - 1))
+        begin(tag, len(page.nodes) - 1)
     add(source[at:])
     end_block()
     return page
