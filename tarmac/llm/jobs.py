@@ -89,20 +89,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Formats conversations (conv_id, turn, role, text) for training and reads the result back.
+    """``event_digests`` of conversations (conv_id, turn, role, text) that hold each message as it was in the end."""
+    return event_digests(
+        conversations.select(
+            F.col("conv_id").alias("conversation"),
+            F.col("turn").alias("sequence"),
+            F.monotonically_increasing_id().alias("message"),
+            F.lit("message").alias("kind"),
+            "role",
+            "text",
+        )
+    )
+
+
+def event_digests(events: DataFrame) -> DataFrame:
+    """Formats logged events (see ``chat_logs.final_messages``) for training and reads the result back.
 
     Per conversation: its turns and their hash as parsed from the formatted text,
     length and hash of what the loss mask covers, and the formatted length. Equal
     hashes of the original turns prove that formatting loses nothing.
     """
-    events = conversations.select(
-        F.col("conv_id").alias("conversation"),
-        F.col("turn").alias("sequence"),
-        F.monotonically_increasing_id().alias("message"),
-        F.lit("message").alias("kind"),
-        "role",
-        "text",
-    )
     rendered = chat_logs.render(chat_logs.final_messages(events)).select(
         "conversation",
         chat_logs.transcript(F.col("segments")).alias("formatted"),
