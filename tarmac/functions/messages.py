@@ -95,20 +95,17 @@ def decode_messages(
     out_cols, bad_flags = [], []
     for i, (name, kind) in enumerate(fields):
         cell, json_type = F.col(f"_c{i}"), F.col(f"_t{i}")
-        present = cell.isNotNull() & (json_type != "VOID")
         if kind == "string":
-            good = json_type == "STRING"
-            decoded = F.when(good, cell.cast("string"))
+            decoded = F.when(json_type == "STRING", cell.cast("string"))
+            bad = ~json_type.isin("STRING", "VOID")
         else:
-            as_long = F.when(json_type == "BIGINT", cell.cast("bigint"))
+            decoded = F.when(json_type == "BIGINT", cell.cast("bigint"))
+            bad = ~json_type.isin("BIGINT", "VOID")
             if kind == "int":
-                good = as_long.between(INT_MIN, INT_MAX)
-                decoded = F.when(good, as_long.cast("int"))
-            else:
-                good = as_long.isNotNull()
-                decoded = as_long
+                bad = bad | ~decoded.between(INT_MIN, INT_MAX)
+                decoded = F.when(decoded.between(INT_MIN, INT_MAX), decoded.cast("int"))
         out_cols.append(decoded.alias(name))
-        bad_flags.append(present & ~F.coalesce(good, F.lit(False)))
+        bad_flags.append(bad)  # NULL, which counts as no, for a missing key
     any_bad = bad_flags[0]
     for flag in bad_flags[1:]:
         any_bad = any_bad | flag
