@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.schema import HEADER_OF, canonical_names, declared_type
@@ -34,23 +35,38 @@ _CSV_OPTIONS = {
 _READ_OPTIONS = dict(_CSV_OPTIONS, nullValue="\u0000", emptyValue="")
 
 
-def read_stats_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether the files at ``path`` can only be parsed whole, because a field may hold a line break.
+
+    A field that goes on in the next line leaves its line with an odd number of
+    quotes, as inner quotes are doubled. So the lines can be looked at one by
+    one, in many tasks. A carriage return inside a line and a line of white
+    space only are read differently line by line, and count too.
+    """
+    line = F.regexp_replace("value", r"\r\z", "")
+    open_quote = F.regexp_count(line, F.lit('"')) % 2 == 1
+    blank = line.rlike(r"^\s+$")
+    return not spark.read.text(path, lineSep="\n").filter(open_quote | line.contains("\r") | blank).isEmpty()
+
+
+def read_stats_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Typed statistics with canonical column names from a CSV export.
 
-    ``multi_line`` allows quoted line breaks inside fields; it reads each file
-    in one task, so large exports should be split into many files (or read
-    with ``multi_line=False`` when fields hold no line breaks). All files of a
-    folder must have their columns in one order; a file that differs fails the
-    read, where its values would otherwise change places.
+    Large files are read in several tasks, unless a field may hold a line break;
+    then each file is read in one. ``has_quoted_line_breaks`` finds out in a
+    first pass over the lines. ``multi_line`` saves that pass where the answer is
+    known. All files of a folder must have their columns in one order; a file
+    that differs fails the read, where its values would otherwise change places.
     """
-    options = dict(_READ_OPTIONS, multiLine=str(multi_line).lower())
-    headers = spark.read.options(**options).csv(path).columns
+    headers = spark.read.options(**_READ_OPTIONS).csv(path).columns
     names = canonical_names(headers)
+    if multi_line is None:
+        multi_line = has_quoted_line_breaks(spark, path)
     schema = T.StructType(
         [T.StructField(h, declared_type(n), True) for h, n in zip(headers, names)]
     )
-    df = spark.read.options(**options).schema(schema).option("enforceSchema", "false").csv(path)
-    return df.toDF(*names)
+    options = dict(_READ_OPTIONS, multiLine=str(multi_line).lower(), enforceSchema="false")
+    return spark.read.options(**options).schema(schema).csv(path).toDF(*names)
 
 
 class NoReadableLocation(FileNotFoundError):
@@ -58,7 +74,7 @@ class NoReadableLocation(FileNotFoundError):
 
 
 def read_stats_with_fallback(
-    spark: SparkSession, locations: Sequence[str], multi_line: bool = True
+    spark: SparkSession, locations: Sequence[str], multi_line: bool | None = None
 ) -> DataFrame:
     """:func:`read_stats_csv` over the first location that exists.
 

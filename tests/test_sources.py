@@ -10,7 +10,13 @@ from tarmac.operators.canonical import canonical_stats
 from tarmac.plans import flows, jobs
 from tarmac.schema import HEADER_OF, STATS_COLUMNS, STATS_SCHEMA, canonical_name, canonical_names
 from tarmac.session import shared_dir
-from tarmac.sources.csv import NoReadableLocation, read_stats_csv, read_stats_with_fallback, write_stats_csv
+from tarmac.sources.csv import (
+    NoReadableLocation,
+    has_quoted_line_breaks,
+    read_stats_csv,
+    read_stats_with_fallback,
+    write_stats_csv,
+)
 from tarmac.sources.tables import read_table
 from tarmac.sources.topic import Topic
 
@@ -142,3 +148,36 @@ def test_a_csv_file_with_another_column_order_fails_the_read(spark):
     other.write.mode("append").csv(folder, header=True)
     with pytest.raises(Exception, match="header|Header"):
         read_stats_csv(spark, folder).collect()
+
+
+def test_a_large_csv_file_is_read_in_several_tasks(spark, data_root):
+    stats = read_table(spark, f"{data_root}/sf0.001", "airport_monthly_stats")
+    path = _fresh(spark, "csv") + "/stats.csv"
+    write_stats_csv(stats.coalesce(1), path)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        split, whole = read_stats_csv(spark, path), read_stats_csv(spark, path, multi_line=True)
+        tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (split, whole)]
+        assert tasks[0] > 1 and tasks[1] == 1
+        assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+        assert split.count() == stats.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+@pytest.mark.parametrize(
+    "text, broken",
+    [
+        ('a,b\n1,"x ""y"", z"\n', False),
+        ('a,b\r\n1,"x"\r\n', False),
+        ('a,b\n1,"x\ny"\n', True),
+        ('a,b\n1,"x ""\n"" y"\n', True),
+        ("a,b\n1,x\ry\n", True),
+        ("a,b\n  \n1,x\n", True),
+        ("", False),
+    ],
+)
+def test_quoted_line_breaks_are_noticed(spark, tmp_path, text, broken):
+    (tmp_path / "made-up.csv").write_bytes(text.encode())
+    assert has_quoted_line_breaks(spark, f"{tmp_path}/made-up.csv") is broken
