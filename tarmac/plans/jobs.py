@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import calendar, causes, encoding, evaluation, feed, features, forecast, splitting, thresholds, validation
+from tarmac.operators import (
+    calendar, causes, consolidation, drift, encoding, evaluation, feed, features, forecast, revisions, splitting, thresholds,
+    validation,
+)
 from tarmac.plans.analysis import DelayAnalysis, analysis_without_leak
 from tarmac.plans import flows
 from tarmac.session import run_dir
@@ -119,6 +122,10 @@ def clean_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.clean_feature_rows(features.delay_features(_stats(spark, data_dir)))
 
 
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.model_input_drift(features.clean_feature_rows(features.delay_features(_stats(spark, data_dir))))
+
+
 def delayed_airport_months(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = features.clean_feature_rows(features.delay_features(_stats(spark, data_dir)))
     return features.delayed_airport_months(clean)
@@ -302,6 +309,18 @@ def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_delivery_lag(_decoded_feed(spark, data_dir))
 
 
+def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.revision_history(_decoded_feed(spark, data_dir))
+
+
+def consolidate_airport_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the consolidated records as a table of their own and read it back."""
+    table = f"{run_dir(spark, 'consolidated')}/airport_months"
+    stored = read_table(spark, data_dir, STORE_TABLE)
+    consolidation.consolidated_months(_stats(spark, data_dir), _decoded_feed(spark, data_dir), stored).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.redelivered_messages(_feed(spark, data_dir))
 
