@@ -418,6 +418,13 @@ def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark)
 
 
+def stream_network_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = run_dir(spark, "stream-network")
+    target = VersionedTable(f"{work}/months")
+    live_tables.stream_network_totals(spark, feed_topic(spark, data_dir), target, f"{work}/checkpoint", TOPIC_FILES)
+    return target.read(spark)
+
+
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     with _analysis(spark, data_dir) as analysis:
         encoders, classifier = analysis.encoders, analysis.model("logistic_regression")

@@ -15,7 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.measures import DELAY_THRESHOLD_MINUTES
 from tarmac.functions.messages import REASON_BAD_TYPE, REASON_EMPTY, REASON_NOT_JSON, decode_messages
+from tarmac.functions.months import month_label, month_number
+from tarmac.operators.consolidation import airport_key
 from tarmac.operators.feed import decode_analysis_fields
 from tarmac.operators.features import delay_features
 from tarmac.schema import ANALYSIS_FIELDS
@@ -78,3 +81,36 @@ def stream_delay_alerts(
         )
 
     _keep(found, alerts, target, checkpoint)
+
+
+def stream_network_totals(
+    spark: SparkSession, topic: Topic, target: VersionedTable, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Airports, flights, delay minutes and delayed airports of the whole network per month.
+
+    The state holds the newest figures of each airport and month, so newer ones replace
+    older ones instead of adding to them. Messages without a code, a readable month or
+    one of the totals are left out.
+    """
+    decoded = decode_analysis_fields(read_stream(spark, topic, max_files_per_trigger)).filter(~F.col("corrupt"))
+    rows = decoded.select(
+        airport_key(F.col("airport_code")).alias("airport"), month_number(F.col("time_label")).alias("month"),
+        F.col("statistics_flights_total").alias("flights"), F.col("statistics_minutes_delayed_total").alias("minutes"),
+        "timestamp", "partition", "offset",
+    ).dropna(subset=["airport", "month", "flights", "minutes"])
+    newest = rows.groupBy("airport", "month").agg(
+        F.max(F.struct("timestamp", "partition", "offset", "flights", "minutes")).alias("newest")
+    )
+
+    def totals(state: DataFrame) -> DataFrame:
+        delayed = (F.col("flights") > 0) & (F.try_divide("minutes", "flights") > DELAY_THRESHOLD_MINUTES)
+        months = state.select("month", "newest.*").groupBy("month").agg(
+            F.count(F.lit(1)).alias("airports"), F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"),
+            F.count_if(delayed).alias("delayed_airports"),
+        )
+        average = F.when(F.col("flights") > 0, F.col("minutes") / F.col("flights")).alias("avg_delay_per_flight")
+        return months.select(
+            month_label(F.col("month")).alias("month"), "airports", "flights", "minutes", average, "delayed_airports"
+        )
+
+    _keep(newest, totals, target, checkpoint)

@@ -1,6 +1,7 @@
 """Live tables over any split into portions, restarts included, against plain Python."""
 
 import datetime as dt
+import re
 import uuid
 
 import pytest
@@ -14,7 +15,7 @@ from tarmac.session import shared_dir
 from tarmac.sources.store import VersionedTable
 from tarmac.sources.tables import read_table
 from tarmac.sources.topic import Topic
-from tarmac.streaming.live_tables import stream_delay_alerts, stream_feed_health
+from tarmac.streaming.live_tables import stream_delay_alerts, stream_feed_health, stream_network_totals
 from tests.brute import decode
 
 
@@ -67,6 +68,28 @@ def test_delay_alerts(spark, data_root, messages):
     assert {row[-1] for row in expected} == {True, False}
 
 
+def test_network_totals(spark, data_root, messages):
+    newest, months = {}, {}
+    for row in decode_analysis_fields(messages).filter("not corrupt").collect():
+        label = re.fullmatch(r"([0-9]{4})(?:/([0-9]{1,2})|-([0-9]{2}))", row["time_label"] or "")
+        month = int(label[2] or label[3]) if label else 0
+        flights, minutes = row["statistics_flights_total"], row["statistics_minutes_delayed_total"]
+        if row["airport_code"] is None or not 1 <= month <= 12 or flights is None or minutes is None:
+            continue
+        airport = re.sub("[a-z]", lambda letter: letter[0].upper(), row["airport_code"].strip(" "))
+        key, place = (airport, f"{label[1]}/{month:02d}"), (row["timestamp"], row["partition"], row["offset"])
+        newest[key] = max(newest.get(key, (place, flights, minutes)), (place, flights, minutes))
+    for (_, month), (_, flights, minutes) in newest.items():
+        months.setdefault(month, []).append((flights, minutes))
+    expected = []
+    for month, found in sorted(months.items()):
+        flights, minutes = sum(f for f, _ in found), sum(m for _, m in found)
+        delayed = sum(f > 0 and m / f > 15 for f, m in found)
+        expected.append((month, len(found), flights, minutes, minutes / flights if flights > 0 else None, delayed))
+    assert in_portions(spark, messages, stream_network_totals) == expected
+    assert sorted(map(tuple, jobs.stream_network_totals(spark, f"{data_root}/odd").collect())) == expected
+
+
 def test_days_are_utc_whatever_the_session(spark, messages):
     zone = spark.conf.get("spark.sql.session.timeZone")
     late = messages.limit(1).withColumn("timestamp", F.timestamp_micros(F.lit(86_400_000_000 * 365 - 1)))
