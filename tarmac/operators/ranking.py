@@ -64,7 +64,8 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     Rows of a group must differ in ``order``. They are range-partitioned by it, and each
     partition adds up its own piece after the totals of the pieces before it, so a group
     that holds most rows is never sorted in one task. The partitioned rows are
-    checkpointed, so that both steps see the same pieces.
+    checkpointed, so that both steps see the same pieces. The join keeps them spread
+    out: its hint names the small side, or else Spark may broadcast all rows.
     """
     pieces = durable(df.repartitionByRange(*group_cols, *order).withColumn("_part", F.spark_partition_id()))
     sums = pieces.groupBy("_part", *group_cols).agg(*[F.sum(v).alias(v) for v in values])
@@ -76,6 +77,6 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
         *[F.sum(v).over(group).alias(f"{v}_total") for v in values],
     )
     within = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = pieces.join(starts, ["_part", *group_cols])
+    joined = pieces.join(starts.hint("shuffle_hash"), ["_part", *group_cols])
     through = {f"{v}_through": F.col(f"_{v}") + F.sum(v).over(within) for v in values}
     return joined.withColumns(through).drop("_part", *[f"_{v}" for v in values])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import drift, revisions
+from tarmac.operators.ranking import running_totals
 from tarmac.plans import jobs
 from tarmac.sources.tables import read_table
 
@@ -107,3 +108,12 @@ def test_model_input_drift(spark, data_root):
         assert got.keys() == expected.keys() and len(got) > 0
         assert all(got[k][1] == pytest.approx(expected[k][1]) for k in got)
     assert drift.model_input_drift(clean.limit(0)).count() == 0
+
+
+def test_running_totals_broadcast_no_rows(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("g"), "id", F.lit(1).alias("n"))
+    totals = running_totals(rows, ["g"], [F.col("id")], ["n"])
+    assert {(r["id"], r["n_through"], r["n_total"]) for r in totals.collect()} == {
+        (i, i // 3 + 1, 334 if i % 3 == 0 else 333) for i in range(1000)
+    }
+    assert "Broadcast" not in totals._jdf.queryExecution().executedPlan().toString()
