@@ -81,12 +81,14 @@ def stream_with_quarantine(
     """Route each micro-batch: decodable records to ``good``, bad messages with
     their position, body and reason to ``quarantine``, in the same run.
 
-    The batch is decoded once and persisted for its two writes.
+    The batch is decoded once and persisted for its two writes, with the bodies
+    of bad messages only.
     """
     decoded = decode_messages(read_stream(spark, topic, max_files_per_trigger), ANALYSIS_FIELDS, keep=POSITION, with_corrupt=False)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        body = F.when(F.col("reason").isNotNull(), F.col("_value"))
+        batch = batch.withColumn("_value", body).persist()
         try:
             good.write(batch.filter(F.col("reason").isNull()).drop("_value", "reason"), batch_id)
             bad = batch.filter(F.col("reason").isNotNull())

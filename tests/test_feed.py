@@ -286,6 +286,25 @@ def test_a_topic_drains_in_several_batches_without_loss(spark, data_root):
     assert good.read(spark).count() + bad.read(spark).count() == messages.count()
 
 
+def test_quarantine_holds_no_bodies_of_good_messages(spark):
+    held = lambda: sum(rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before, during = held(), []
+
+    class Watched(ingest.BatchFolders):
+        def write(self, df, batch_id):
+            super().write(df, batch_id)
+            during.append(held() - before)
+
+    work = _fresh(spark, "bodies")
+    topic, bad = Topic(path=f"{work}/topic"), ingest.BatchFolders(f"{work}/bad")
+    # made-up messages: 200 good ones of 20 KB each and a broken one
+    body = F.when(F.col("id") < 200, F.concat(F.lit('{"airport_code": "AAAA", "note": "'), F.repeat(F.sha2(F.col("id").cast("string"), 512), 160), F.lit('"}')))
+    publish(spark.range(201).select(F.coalesce(body, F.lit("{broken")).alias("value")), topic)
+    ingest.stream_with_quarantine(spark, topic, Watched(f"{work}/good"), bad, f"{work}/checkpoint")
+    assert [(bytes(r["value"]), r["reason"]) for r in bad.read(spark).collect()] == [(b"{broken", "not_json")]
+    assert 0 < max(during) < 1_000_000
+
+
 def test_a_key_only_in_the_feed_never_matches(spark):
     feed_only = spark.createDataFrame([_message(0, "AAAA", "2024/01", None, 1)], TOPIC_SCHEMA)
     stats = spark.createDataFrame(
