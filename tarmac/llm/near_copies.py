@@ -44,21 +44,21 @@ _STEPS = [0, *(sign << (2 * segment) for segment in range(16) for sign in (1, -1
 
 
 def _grid(prints: DataFrame) -> DataFrame:
-    """Rows (cell, print, step): every fingerprint at its cell and the cells one step away, in both halves.
+    """Rows (cell, ..., step): every row of ``prints`` at its fingerprint's cell and the cells one step away, in both halves.
 
     A cell is a vector of sixteen counts from 0 to 2, packed two bits each, and
     the half's number in the lowest bit. A step out of range leaves a 3.
     ``step`` is the place in ``_STEPS``: 0 for the own cell, then two for each segment.
     """
-    low = F.lit(_LOW_BITS)
+    low, columns = F.lit(_LOW_BITS), prints.columns
     bits = F.array(F.col("print").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned("print", 32))
-    halves = prints.select("print", F.posexplode(bits).alias("half", "bits"))
+    halves = prints.select("*", F.posexplode(bits).alias("half", "bits"))
     counts = F.col("bits").bitwiseAND(low) + F.shiftrightunsigned("bits", 1).bitwiseAND(low)
     steps = F.posexplode(F.array(*map(F.lit, _STEPS))).alias("step", "change")
-    moved = halves.select("print", "half", counts.alias("counts")).select("*", steps)
-    moved = moved.select("print", "half", "step", (F.col("counts") + F.col("change")).alias("at"))
+    moved = halves.select(*columns, "half", counts.alias("counts")).select("*", steps)
+    moved = moved.select(*columns, "half", "step", (F.col("counts") + F.col("change")).alias("at"))
     valid = F.col("at").bitwiseAND(F.shiftrightunsigned("at", 1)).bitwiseAND(low) == 0
-    return moved.filter(valid).select((F.col("at") * 2 + F.col("half")).alias("cell"), "print", "step")
+    return moved.filter(valid).select((F.col("at") * 2 + F.col("half")).alias("cell"), *columns, "step")
 
 
 def _lower_distance(a: Column, b: Column) -> Column:
@@ -125,23 +125,27 @@ def link_prints(prints: DataFrame, max_bits: int, busy: int = 32, cell_limit: in
     """
     if max_bits % 2 or not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be even and at most {MAX_BITS}")
-    grid = _grid(prints)
     surplus = F.col("count") - CHANCE * _by_chance(F.col("cell"), prints.count())
-    cells = grid.groupBy("cell").count().select("cell", surplus.alias("surplus"))
+    cells = _grid(prints).groupBy("cell").count().select("cell", surplus.alias("surplus"))
     crowds = durable(cells.filter(F.col("surplus") > min(busy, cell_limit)))
-    members, known = grid.withColumn("cluster", F.col("print")), None
+    members, known = _grid(prints.withColumn("cluster", F.col("print"))), None
     if not crowds.isEmpty():
-        crowded = crowds.filter(F.col("surplus") > cell_limit).select("cell")
-        near = durable(grid.join(crowds.select("cell"), "cell", "left_semi").select("print").distinct())
-        far = grid.join(crowded, "cell", "left_semi").select("print").distinct()
-        known = durable(_stars(near, min(1, max_bits // 2)).unionByName(_stars(far, max_bits // 2)))
+        found = _grid(prints).join(crowds.hint("shuffle_hash"), "cell")
+        near = durable(found.groupBy("print").agg(F.max("surplus").alias("surplus")))
+        far = near.filter(F.col("surplus") > cell_limit)
+        known = durable(
+            _stars(near.select("print"), min(1, max_bits // 2)).unionByName(_stars(far.select("print"), max_bits // 2))
+        )
         clusters = components(known).select(F.col("node").alias("print"), F.col("root").alias("cluster"))
-        members = grid.join(crowded, "cell", "left_anti").join(durable(clusters), "print", "left")
-        members = members.withColumn("cluster", F.coalesce("cluster", "print"))
+        # before the grid, where a fingerprint is one row and not fifty
+        clustered = prints.join(clusters, "print", "left").select("print", F.coalesce("cluster", "print").alias("cluster"))
+        crowded = crowds.filter(F.col("surplus") > cell_limit).select("cell")
+        members = _grid(durable(clustered)).join(crowded, "cell", "left_anti")
     a, b = members.alias("a"), members.alias("b")
     close = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= max_bits
     wanted = (F.col("a.cluster") != F.col("b.cluster")) & close & _meet_here("a", "b")
-    pairs = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.print") < F.col("b.print")) & wanted)
+    # the grid is far larger than Spark expects, so the hint keeps it from being broadcast
+    pairs = a.join(b.hint("merge"), (F.col("a.cell") == F.col("b.cell")) & (F.col("a.print") < F.col("b.print")) & wanted)
     links = pairs.select(F.col("a.print").alias("u"), F.col("b.print").alias("v"))
     return links if known is None else links.unionByName(known)
 

@@ -170,6 +170,21 @@ def test_links_in_a_group_stay_few(spark, bits):
     assert {r["root"] for r in near_copies.components(links).collect()} == {min(prints)}
 
 
+def test_clusters_join_fingerprints_not_grid_cells(spark, monkeypatch):
+    joined, durable = [], near_copies.durable
+
+    def watched(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        joined.extend([df.count()] if "Join LeftOuter" in plan else [])
+        return durable(df)
+
+    monkeypatch.setattr(near_copies, "durable", watched)
+    prints = spark.range(3000).select((F.col("id") * 0x10001).alias("print"))
+    links = near_copies.link_prints(prints, 4, busy=2)
+    assert "Join LeftOuter" not in links._jdf.queryExecution().optimizedPlan().toString()
+    assert joined == [3000]
+
+
 def test_near_copies_of_odd_texts(spark):
     long_text = " ".join(f"w{n}" for n in range(70_000))
     rows = [(3, "", "a"), (2, None, "a"), (9, " \n", None), (5, "Same words here now ok", "a"), (4, "same WORDS here now ok", "b"),
