@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ from tarmac.llm.tokens import word_ids
 #: UTF-8 bytes of text packed together; a byte gives at most one token.
 GROUP_BYTES = 8 << 20
 
+#: UTF-8 bytes of text tokenized together.
+TEXT_BYTES = 8 << 20
+
 #: Bytes of token ids that a task hands on at once.
 BATCH_BYTES = 2 << 20
 
@@ -66,16 +70,24 @@ def first_fit_decreasing(lengths: Iterable[int], size: int) -> list[int]:
     return places
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``TEXT_BYTES`` of text."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(sizes)]):
+        yield batch.slice(start, end - start)
+
+
 def _cut(path: str, size: int, end_id: int):
     """Tokenizes documents and cuts them into pieces of at most ``size``."""
     end = int(end_id).to_bytes(WIDTH, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(path).encode
-        for batch in batches:
+        for run in (run for batch in batches for run in _runs(batch)):
             rows, held = [], 0
-            for doc, text in zip(batch["id"], batch["text"]):
-                ids = encode(text.as_py() or b"") + end
+            for doc, text_ids in zip(run["id"], encode(run["text"])):
+                ids = text_ids.as_py() + end
                 for at in range(0, len(ids), size * WIDTH):
                     part = ids[at : at + size * WIDTH]
                     rows.append((doc.as_py(), at // WIDTH, len(part) // WIDTH, len(ids) // WIDTH, part))
